@@ -93,8 +93,14 @@ def frame_records(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def explode_records(framed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per framed object: ``keep`` columns, ``rec_no`` (1-based) and ``v``."""
-    return framed.where(~F.col("__malformed")).select(
-        *keep, F.posexplode("__objs").alias("__pos", "v")
-    ).select(*keep, (F.col("__pos") + 1).alias("rec_no"), "v")
+    """One row per framed object, and one per malformed text.
 
+    Columns: ``keep``, ``rec_no`` (1-based position of the object in its text,
+    0 for malformed text), ``__malformed`` and the object variant ``v`` (NULL
+    for malformed text).  Blank text yields no row.
+    """
+    return (
+        framed.where(~F.col("__blank"))
+        .select(*keep, "__malformed", F.posexplode_outer("__objs").alias("__pos", "v"))
+        .select(*keep, F.coalesce(F.col("__pos") + 1, F.lit(0)).alias("rec_no"), "__malformed", "v")
+    )

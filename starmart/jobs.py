@@ -9,9 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import logging
+import uuid
+
+from pyspark.sql import functions as F
+
 from starmart.operators import star
 from starmart.plans import star_queries
-from starmart.session import read_source
+from starmart.plans import warehouse as wh_mod
+from starmart.session import new_run_dir, read_source
+from starmart.sources import field_maps as fmaps
+from starmart.sources import staging
 
 
 def _events(spark, data_dir):
@@ -52,3 +60,180 @@ def hour_title_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def hour_title_cube_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star_frames(spark, data_dir)
     return star_queries.hour_title_cube_single_pass(s["songplays"], s["songs"])
+
+
+# ---------------------------------------------------------------------------- sources and loads
+
+
+def _log_lines(spark, data_dir):
+    return read_source(spark, data_dir, "log_lines")
+
+
+def _field_maps(spark, data_dir):
+    return read_source(spark, data_dir, "field_maps")
+
+
+def _song_files(spark, data_dir):
+    return read_source(spark, data_dir, "song_files")
+
+
+def new_warehouse(spark: SparkSession, label: str = "warehouse") -> wh_mod.Warehouse:
+    """An empty warehouse in a fresh folder below the shared work root."""
+    return wh_mod.Warehouse(spark, new_run_dir(spark, label))
+
+
+def field_map_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fmaps.field_map_check(_field_maps(spark, data_dir))
+
+
+def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.sources import raw_files
+
+    return raw_files.list_source_files(_log_lines(spark, data_dir), _song_files(spark, data_dir))
+
+
+def sample_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.sources import raw_files
+
+    return raw_files.sample_source_records(_log_lines(spark, data_dir), _song_files(spark, data_dir))
+
+
+def event_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the event loader cannot stage, as written to the quarantine."""
+    wh = new_warehouse(spark)
+    wh_mod.load_staging_events(wh, _log_lines(spark, data_dir), _field_maps(spark, data_dir))
+    return wh.quarantine().where(F.col("target") == "staging_events").drop("target")
+
+
+def song_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue files the loader cannot stage, as written to the quarantine."""
+    wh = new_warehouse(spark)
+    wh_mod.load_staging_songs(wh, _song_files(spark, data_dir))
+    return wh.quarantine().where(F.col("target") == "staging_songs").drop("target")
+
+
+def staging_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = fmaps.resolve_paths(_field_maps(spark, data_dir), "events_v3")
+    return staging.staging_violation_counts(_log_lines(spark, data_dir), paths, _song_files(spark, data_dir))
+
+
+def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all event lines (map events_v3); returns the staged rows."""
+    wh = new_warehouse(spark)
+    wh_mod.load_staging_events(wh, _log_lines(spark, data_dir), _field_maps(spark, data_dir))
+    return wh.table("staging_events")
+
+
+def load_staging_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-or-nothing event load; returns the rows it appended.
+
+    When any record is bad the load is refused: the error is reported on the
+    driver log and the returned table is empty.
+    """
+    wh = new_warehouse(spark)
+    try:
+        wh_mod.load_staging_events(wh, _log_lines(spark, data_dir), _field_maps(spark, data_dir), strict=True)
+    except wh_mod.LoadRejected as err:
+        logging.getLogger(__name__).warning("strict event load refused: %s", err)
+    return wh.table("staging_events")
+
+
+def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    wh_mod.load_staging_songs(wh, _song_files(spark, data_dir))
+    return wh.table("staging_songs")
+
+
+# ---------------------------------------------------------------------------- star builds
+
+
+def _populated(spark, data_dir, only: str | None = None):
+    wh = new_warehouse(spark)
+    counts = wh_mod.populate_star(
+        wh, events=lambda: _events(spark, data_dir), catalogue=lambda: _catalogue(spark, data_dir), only=only
+    )
+    return wh, counts
+
+
+def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the fact to a new warehouse (bucketed by song_id, sorted by start_time) and read it back."""
+    wh, _ = _populated(spark, data_dir, "songplays")
+    return wh.table("songplays")
+
+
+def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = _populated(spark, data_dir, "users")
+    return wh.table("users")
+
+
+def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = _populated(spark, data_dir, "songs")
+    return wh.table("songs")
+
+
+def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = _populated(spark, data_dir, "artists")
+    return wh.table("artists")
+
+
+def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = _populated(spark, data_dir, "time")
+    return wh.table("time")
+
+
+def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all five star tables from the raw events and catalogue; rows written per table."""
+    _, counts = _populated(spark, data_dir)
+    return counts
+
+
+# ---------------------------------------------------------------------------- whole job
+
+
+def _run(spark, data_dir, wh, run_id=None, before_commit=None):
+    return wh_mod.run_etl(
+        wh,
+        _log_lines(spark, data_dir),
+        _field_maps(spark, data_dir),
+        _song_files(spark, data_dir),
+        run_id=run_id,
+        before_commit=before_commit,
+    )
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines and files to staging to star on an empty warehouse; final row counts."""
+    return _run(spark, data_dir, new_warehouse(spark))
+
+
+def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job twice without a reset: append semantics, row counts after the second run."""
+    wh = new_warehouse(spark)
+    _run(spark, data_dir, wh)
+    return _run(spark, data_dir, wh)
+
+
+class _Stop(RuntimeError):
+    pass
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery drill: stop the job inside a step, then start it again.
+
+    The first attempt stops after the ``songs`` step has written its rows
+    but before it commits; the restart with the same run id skips the four
+    committed steps, redoes ``songs`` and runs the rest.  Final counts equal
+    one uninterrupted run.
+    """
+    wh = new_warehouse(spark)
+    run_id = uuid.uuid4().hex
+
+    def stop_inside_songs(step):
+        if step == "songs":
+            raise _Stop("stopped before the songs commit")
+
+    try:
+        _run(spark, data_dir, wh, run_id, stop_inside_songs)
+    except _Stop:
+        pass
+    return _run(spark, data_dir, wh, run_id)

@@ -29,7 +29,7 @@ REJECT_COLUMNS = ["source", "location", "reason", "column_name"]
 FAULT_KINDS = ("type", "not_null", "width")
 
 
-def _convert(v: Column, path: str, col) -> dict[str, Column]:
+def _convert(v: Column, path: str, col, malformed: Column) -> dict[str, Column]:
     raw = F.try_variant_get(v, path, "string")
     if col.dtype.typeName() == "string":
         value = raw
@@ -42,7 +42,8 @@ def _convert(v: Column, path: str, col) -> dict[str, Column]:
         width_fault = F.coalesce(F.octet_length(value) > col.width, F.lit(False))
     else:
         width_fault = F.lit(False)
-    return {"value": value, "type": type_fault, "not_null": null_fault, "width": width_fault}
+    ok = ~malformed
+    return {"value": value, "type": ok & type_fault, "not_null": ok & null_fault, "width": ok & width_fault}
 
 
 def song_paths(spec: TableSpec = STAGING_SONGS) -> list[str]:
@@ -53,22 +54,24 @@ def song_paths(spec: TableSpec = STAGING_SONGS) -> list[str]:
 def stage_records(records: DataFrame, spec: TableSpec, paths: list[str], keep: list[str]) -> DataFrame:
     """Typed staging columns, per-column fault flags and the record's first fault.
 
-    Output: ``keep`` + ``rec_no`` + the spec's columns + ``__f_<kind>_<column>``
+    Malformed text arrives as one row with ``__malformed`` set and gets the
+    fault ``malformed``.  Output: ``keep`` + ``rec_no`` + the spec's columns + ``__f_<kind>_<column>``
     flags + ``__fault`` (struct of reason and column_name, NULL when valid).
     """
-    conv = [(c, _convert(F.col("v"), p, c)) for c, p in zip(spec.columns, paths)]
+    malformed = F.col("__malformed")
+    conv = [(c, _convert(F.col("v"), p, c, malformed)) for c, p in zip(spec.columns, paths)]
     flags, values = [], []
     for c, d in conv:
         values.append(d["value"].alias(c.name))
         for k in FAULT_KINDS:
             flags.append(d[k].alias(f"__f_{k}_{c.name}"))
-    first = None
+    first = F.when(malformed, F.struct(F.lit("malformed").alias("reason"), F.lit(None).cast("string").alias("column_name")))
     for c, _ in conv:
         for k in FAULT_KINDS:
             cond = F.col(f"__f_{k}_{c.name}")
             item = F.struct(F.lit(k).alias("reason"), F.lit(c.name).alias("column_name"))
-            first = F.when(cond, item) if first is None else first.when(cond, item)
-    staged = records.select(*keep, "rec_no", *values, *flags)
+            first = first.when(cond, item)
+    staged = records.select(*keep, "rec_no", "__malformed", *values, *flags)
     return staged.withColumn("__fault", first)
 
 
@@ -83,22 +86,18 @@ def frame_log_lines(log_lines: DataFrame) -> DataFrame:
     return frame_records(log_lines.select("log_file", "line_no", "line"), "line")
 
 
-def stage_events(log_lines: DataFrame, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(framed lines, staged records) for the event log lines."""
-    framed = frame_log_lines(log_lines)
-    records = explode_records(framed, ["log_file", "line_no"])
-    return framed, stage_records(records, STAGING_EVENTS, paths, ["log_file", "line_no"])
+def stage_events(log_lines: DataFrame, paths: list[str]) -> DataFrame:
+    """Staged records of the event log lines (see ``stage_records``)."""
+    records = explode_records(frame_log_lines(log_lines), ["log_file", "line_no"])
+    return stage_records(records, STAGING_EVENTS, paths, ["log_file", "line_no"])
 
 
-def event_rejects(framed: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row per bad non-blank line with its first fault (malformed first, then by record)."""
-    malformed = framed.where(F.col("__malformed")).select(
-        F.col("log_file").alias("source"),
-        F.col("line_no").cast("string").alias("location"),
-        F.lit("malformed").alias("reason"),
-        F.lit(None).cast("string").alias("column_name"),
-    )
-    bad = (
+def event_rejects(staged: DataFrame) -> DataFrame:
+    """One row per bad non-blank line with its first fault (malformed, then by record).
+
+    Only faulty records are shuffled, grouped by their line.
+    """
+    return (
         staged.where(F.col("__fault").isNotNull())
         .groupBy("log_file", "line_no")
         .agg(F.min_by("__fault", "rec_no").alias("f"))
@@ -109,7 +108,6 @@ def event_rejects(framed: DataFrame, staged: DataFrame) -> DataFrame:
             F.col("f.column_name").alias("column_name"),
         )
     )
-    return malformed.unionByName(bad)
 
 
 # --------------------------------------------------------------------------- songs
@@ -119,38 +117,35 @@ def frame_song_files(song_files: DataFrame) -> DataFrame:
     return frame_records(song_files.select("path", "body"), "body")
 
 
-def stage_songs(song_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    framed = frame_song_files(song_files)
-    records = explode_records(framed, ["path"])
-    return framed, stage_records(records, STAGING_SONGS, song_paths(), ["path"])
+def stage_songs(song_files: DataFrame) -> DataFrame:
+    """Staged records of the catalogue files (see ``stage_records``)."""
+    records = explode_records(frame_song_files(song_files), ["path"])
+    return stage_records(records, STAGING_SONGS, song_paths(), ["path"])
 
 
-def song_rejects(framed: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row per catalogue file with a malformed body or a bad record."""
-    malformed = framed.where(F.col("__malformed")).select(
-        F.col("path").alias("source"),
-        F.lit("1").alias("location"),
-        F.lit("malformed").alias("reason"),
-        F.lit(None).cast("string").alias("column_name"),
-    )
-    bad = (
+def song_rejects(staged: DataFrame) -> DataFrame:
+    """One row per catalogue file with a malformed body or a bad record.
+
+    ``location`` is the 1-based index of the first bad record ("1" for a
+    malformed body).
+    """
+    return (
         staged.where(F.col("__fault").isNotNull())
         .groupBy("path")
         .agg(F.min_by(F.struct("rec_no", "__fault"), "rec_no").alias("f"))
         .select(
             F.col("path").alias("source"),
-            F.col("f.rec_no").cast("string").alias("location"),
+            F.greatest(F.col("f.rec_no"), F.lit(1)).cast("string").alias("location"),
             F.col("f.__fault.reason").alias("reason"),
             F.col("f.__fault.column_name").alias("column_name"),
         )
     )
-    return malformed.unionByName(bad)
 
 
 # --------------------------------------------------------------------------- counts
 
 
-def violation_counts(framed: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
+def violation_counts(staged: DataFrame, spec: TableSpec) -> DataFrame:
     """All faults per (column, kind) of one target, plus malformed text, counts above zero.
 
     One partial aggregate per input, then a tiny unpivot.
@@ -158,7 +153,7 @@ def violation_counts(framed: DataFrame, staged: DataFrame, spec: TableSpec) -> D
     aggs = [
         F.count_if(F.col(f"__f_{k}_{c}")).alias(f"{c}|{k}") for c in spec.names for k in FAULT_KINDS
     ]
-    per_col = staged.agg(*aggs)
+    per_col = staged.agg(*aggs, F.count_if(F.col("__malformed")).alias("malformed|malformed"))
     stacked = per_col.select(
         F.explode(
             F.array(
@@ -168,27 +163,26 @@ def violation_counts(framed: DataFrame, staged: DataFrame, spec: TableSpec) -> D
                     )
                     for c in spec.names
                     for k in FAULT_KINDS
-                ]
+                ],
+                F.struct(
+                    F.lit(None).cast("string").alias("column_name"),
+                    F.lit("malformed").alias("kind"),
+                    F.col("`malformed|malformed`").alias("violations"),
+                ),
             )
         ).alias("x")
     ).select("x.*")
-    malformed = framed.agg(F.count_if(F.col("__malformed")).alias("violations")).select(
-        F.lit(None).cast("string").alias("column_name"), F.lit("malformed").alias("kind"), "violations"
-    )
     return (
-        stacked.unionByName(malformed)
-        .where(F.col("violations") > 0)
+        stacked.where(F.col("violations") > 0)
         .select(F.lit(spec.name).alias("target"), "column_name", "kind", F.col("violations").cast("long"))
     )
 
 
 def staging_violation_counts(log_lines: DataFrame, event_paths: list[str], song_files: DataFrame) -> DataFrame:
-    ev_framed, ev_staged = stage_events(log_lines, event_paths)
-    so_framed, so_staged = stage_songs(song_files)
     return reduce(
         DataFrame.unionByName,
         [
-            violation_counts(ev_framed, ev_staged, STAGING_EVENTS),
-            violation_counts(so_framed, so_staged, STAGING_SONGS),
+            violation_counts(stage_events(log_lines, event_paths), STAGING_EVENTS),
+            violation_counts(stage_songs(song_files), STAGING_SONGS),
         ],
     )
