@@ -163,10 +163,11 @@ class Warehouse:
 
     def _write(self, table: str, df: DataFrame, load_id: str, sort_by: str | None, bucketed: bool) -> int:
         obs = Observation(f"rows_{table}_{load_id}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("n"))
+        out = df
         if sort_by and not bucketed:
             out = out.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
-        out = out.withColumn("load_id", F.lit(load_id))
+        # Count on top of the plan: the range sampling job must not count rows too.
+        out = out.withColumn("load_id", F.lit(load_id)).observe(obs, F.count(F.lit(1)).alias("n"))
         out.write.insertInto(self.name(table))
         return int(obs.get["n"])
 
