@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from starmart.operators import star
-from starmart.plans import star_queries
+from starmart.plans import catalogue_reports, reports, star_queries
 from starmart.plans import warehouse as wh_mod
 from starmart.session import new_run_dir, read_source
 from starmart.sources import field_maps as fmaps
@@ -237,3 +237,90 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     except _Stop:
         pass
     return _run(spark, data_dir, wh, run_id)
+
+
+# ---------------------------------------------------------------------------- event reports
+
+
+def plays_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_per_day(_events(spark, data_dir))
+
+
+def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_weekday_hour(_events(spark, data_dir))
+
+
+def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_tracks(_events(spark, data_dir))
+
+
+def page_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.page_counts_daily(_events(spark, data_dir))
+
+
+def listening_time_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.listening_time_by_level(_events(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_summary(_events(spark, data_dir))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_activity_summary(_events(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.retention_cohorts(_events(spark, data_dir))
+
+
+def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated events, written to a clean event table and read back."""
+    out = new_run_dir(spark, "clean-events")
+    reports.dedup_events(_events(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def users_with_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.users_with_level_changes(_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------- catalogue reports
+
+
+def catalogue_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.catalogue_match_rate(_events(spark, data_dir), _catalogue(spark, data_dir))
+
+
+def unmatched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.unmatched_tracks(_events(spark, data_dir), _catalogue(spark, data_dir))
+
+
+def near_miss_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.near_miss_matches(_events(spark, data_dir), _catalogue(spark, data_dir))
+
+
+def artist_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.artist_versions(_catalogue(spark, data_dir))
+
+
+def duplicate_catalogue_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.duplicate_catalogue_records(_catalogue(spark, data_dir))
+
+
+def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.title_collisions(_catalogue(spark, data_dir))
+
+
+def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.top_artists(star_frames(spark, data_dir)["songplays"])
+
+
+def weekly_song_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.weekly_song_trend(star_frames(spark, data_dir)["songplays"])
+
+
+def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star_frames(spark, data_dir)
+    fact = star.build_songplays(_events(spark, data_dir), _catalogue(spark, data_dir))
+    return catalogue_reports.star_integrity_report(fact, s["users"], s["songs"], s["artists"], s["time"])
