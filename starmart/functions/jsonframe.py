@@ -50,46 +50,43 @@ def _frame_text(text: str):
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def frame_objects_py(texts: pd.Series) -> pd.Series:
-    return texts.map(_frame_text)
-
-
-def _is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+    return texts.map(_frame_text, na_action="ignore")
 
 
 def frame_records(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``__blank`` (bool), ``__malformed`` (bool) and ``__objs`` (array<variant>).
 
-    Blank or all-space text has no objects and is not malformed.
+    Blank or all-space text has no objects and is not malformed.  Each text
+    is parsed once; every element is an object because the text starts with
+    ``{`` and elements begin right after a boundary.  The Python framer
+    receives only ambiguous texts (all others are passed as NULL).
     """
     text = F.col(text_col)
     wrapped = F.concat(F.lit("["), F.regexp_replace(text, BOUNDARY, "},{"), F.lit("]"))
-    arr = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
-    n_boundaries = F.regexp_count(text, F.lit(BOUNDARY))
-    blank = text.rlike(BLANK)
-    fast_ok = arr.isNotNull() & (F.size(arr) == n_boundaries + 1) & F.forall(arr, _is_object)
-    staged = df.select(
+    parsed = df.select(
         "*",
-        blank.alias("__blank"),
-        F.when(fast_ok, arr).alias("__fast"),
-        (~blank & ~fast_ok & (n_boundaries > 0)).alias("__ambiguous"),
-    )
-    fast = staged.where(~F.col("__ambiguous")).select(
-        *df.columns,
-        "__blank",
-        (~F.col("__blank") & F.col("__fast").isNull()).alias("__malformed"),
-        F.when(F.col("__blank"), F.array().cast("array<variant>")).otherwise(F.col("__fast")).alias("__objs"),
+        text.rlike(BLANK).alias("__blank"),
+        F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>").alias("__arr"),
+        F.regexp_count(text, F.lit(BOUNDARY)).alias("__nb"),
     )
-    slow_texts = staged.where(F.col("__ambiguous")).select(
-        *df.columns, "__blank", frame_objects_py(text).alias("__texts")
+    arr, nb, blank = F.col("__arr"), F.col("__nb"), F.col("__blank")
+    checked = parsed.select(
+        "*",
+        (arr.isNotNull() & (F.size(arr) == nb + 1) & text.rlike(r"^\s*\{")).alias("__ok"),
     )
-    slow = slow_texts.select(
+    ok = F.col("__ok")
+    ambiguous = ~blank & ~ok & (nb > 0)
+    slow = checked.select("*", frame_objects_py(F.when(ambiguous, text)).alias("__texts"))
+    texts = F.col("__texts")
+    return slow.select(
         *df.columns,
         "__blank",
-        F.col("__texts").isNull().alias("__malformed"),
-        F.transform("__texts", lambda t: F.parse_json(t)).alias("__objs"),
+        (~blank & ~ok & texts.isNull()).alias("__malformed"),
+        F.when(blank, F.array().cast("array<variant>"))
+        .when(ok, arr)
+        .otherwise(F.transform(texts, lambda t: F.parse_json(t)))
+        .alias("__objs"),
     )
-    return fast.unionByName(slow)
 
 
 def explode_records(framed: DataFrame, keep: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ records are grouped to report the first fault of a line or a file.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +30,14 @@ REJECT_COLUMNS = ["source", "location", "reason", "column_name"]
 FAULT_KINDS = ("type", "not_null", "width")
 
 
-def _convert(v: Column, path: str, col, malformed: Column) -> dict[str, Column]:
-    raw = F.try_variant_get(v, path, "string")
+def _convert(raw: Column, col, malformed: Column) -> dict[str, Column]:
     if col.dtype.typeName() == "string":
         value = raw
         type_fault = F.lit(False)
     else:
         value = F.when(raw == "", F.lit(None)).otherwise(raw.try_cast(col.dtype)).cast(col.dtype)
         type_fault = F.coalesce(raw.isNotNull() & (raw != "") & value.isNull(), F.lit(False))
-    null_fault = (F.lit(col.required) & value.isNull() & ~type_fault) if col.required else F.lit(False)
+    null_fault = (value.isNull() & ~type_fault) if col.required else F.lit(False)
     if col.width is not None:
         width_fault = F.coalesce(F.octet_length(value) > col.width, F.lit(False))
     else:
@@ -59,7 +59,12 @@ def stage_records(records: DataFrame, spec: TableSpec, paths: list[str], keep: l
     flags + ``__fault`` (struct of reason and column_name, NULL when valid).
     """
     malformed = F.col("__malformed")
-    conv = [(c, _convert(F.col("v"), p, c, malformed)) for c, p in zip(spec.columns, paths)]
+    # Extract each path once; conversions and checks then read plain strings.
+    raws = records.select(
+        *keep, "rec_no", "__malformed",
+        *[F.try_variant_get("v", p, "string").alias(f"__raw_{c.name}") for c, p in zip(spec.columns, paths)],
+    )
+    conv = [(c, _convert(F.col(f"__raw_{c.name}"), c, malformed)) for c in spec.columns]
     flags, values = [], []
     for c, d in conv:
         values.append(d["value"].alias(c.name))
@@ -71,8 +76,11 @@ def stage_records(records: DataFrame, spec: TableSpec, paths: list[str], keep: l
             cond = F.col(f"__f_{k}_{c.name}")
             item = F.struct(F.lit(k).alias("reason"), F.lit(c.name).alias("column_name"))
             first = first.when(cond, item)
-    staged = records.select(*keep, "rec_no", "__malformed", *values, *flags)
-    return staged.withColumn("__fault", first)
+    staged = raws.select(*keep, "rec_no", "__malformed", *values, *flags).withColumn("__fault", first)
+    # Filters on the fault must run on the computed columns: without this
+    # node Catalyst would inline all conversions and checks into every filter
+    # above and evaluate them again per reference.  It also counts records.
+    return staged.observe(f"staged_{spec.name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("records"))
 
 
 def valid_rows(staged: DataFrame, spec: TableSpec) -> DataFrame:
