@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from starmart.operators import star
+from starmart.operators import history, sketches, star
 from starmart.plans import catalogue_reports, reports, star_queries
 from starmart.plans import warehouse as wh_mod
 from starmart.session import new_run_dir, read_source
@@ -324,3 +324,128 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star_frames(spark, data_dir)
     fact = star.build_songplays(_events(spark, data_dir), _catalogue(spark, data_dir))
     return catalogue_reports.star_integrity_report(fact, s["users"], s["songs"], s["artists"], s["time"])
+
+
+# ---------------------------------------------------------------------------- approximate and sampled
+
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_listeners(_events(spark, data_dir))
+
+
+def approx_track_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_track_reach(star_frames(spark, data_dir)["songplays"])
+
+
+def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_session_quantiles(_events(spark, data_dir))
+
+
+def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_heavy_tracks(_events(spark, data_dir))
+
+
+def approx_listen_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_listen_length_quantiles(_events(spark, data_dir))
+
+
+def approx_distinct_tracks_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_tracks_per_user(_events(spark, data_dir))
+
+
+def sampled_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sampled_hourly_plays(_events(spark, data_dir))
+
+
+def sample_plays_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sample_plays_per_listener(_events(spark, data_dir))
+
+
+def approx_hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_hot_key_report(_events(spark, data_dir), _catalogue(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------- listener state
+
+
+def merge_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the current-users table by merging the events month by month of arrival.
+
+    Each merged state is written to the shared work folder before the next
+    month is merged, so the table survives executor loss and the plan stays
+    short.
+    """
+    events = _events(spark, data_dir)
+    months = [
+        r["m"]
+        for r in events.select(F.date_trunc("month", "received_at").alias("m")).distinct().orderBy("m").collect()
+    ]
+    root = new_run_dir(spark, "users-current")
+    current = None
+    for i, m in enumerate(months):
+        batch = events.where(F.date_trunc("month", "received_at") == F.lit(m))
+        merged = history.merge_users_current(current, batch)
+        path = f"{root}/v{i:04d}"
+        merged.write.parquet(path)
+        current = spark.read.parquet(path)
+    if current is None:
+        current = history.latest_user_rows(events)
+    return current.select(*history.CURRENT_USER_COLUMNS)
+
+
+def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level history written to a history table in the work folder and read back."""
+    path = new_run_dir(spark, "users-level-history")
+    history.users_level_history(_events(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------- raw JSON profiles
+
+
+def source_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.sources import inventory
+
+    paths = fmaps.resolve_paths(_field_maps(spark, data_dir), "events_v3")
+    return inventory.source_key_inventory(_log_lines(spark, data_dir), _song_files(spark, data_dir), paths)
+
+
+def user_id_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.sources import inventory
+
+    return inventory.user_id_forms(_log_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------- maintenance
+
+
+def incremental_day_load(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Load one day (default: the first day with log files) into a new warehouse."""
+    from starmart.plans import maintenance
+
+    lines = _log_lines(spark, data_dir)
+    if day is None:
+        first = lines.agg(F.min("log_file").alias("f")).first()["f"]
+        day = first.split("/")[-1][:10]
+    wh = new_warehouse(spark)
+    return maintenance.incremental_day_load(wh, lines, _field_maps(spark, data_dir), _catalogue(spark, data_dir), day)
+
+
+def merge_catalogue_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans import maintenance
+
+    return maintenance.merge_catalogue_dimensions(new_warehouse(spark), _catalogue(spark, data_dir))
+
+
+def export_star_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans import maintenance
+
+    ev, cat = _events(spark, data_dir), _catalogue(spark, data_dir)
+    tables = {
+        "songplays": star.build_songplays(ev, cat),
+        "users": star.build_users(ev),
+        "songs": star.build_songs(cat),
+        "artists": star.build_artists(cat),
+        "time": star.build_time(ev),
+    }
+    return maintenance.export_star_partitioned(tables, new_run_dir(spark, "star-export"))
