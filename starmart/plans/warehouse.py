@@ -186,11 +186,11 @@ class Warehouse:
         ``before_commit`` is a hook called between the writes and the commit.
         """
         if self.is_committed(run_id, step):
-            rows = (
-                self.commits().where((F.col("run_id") == run_id) & (F.col("step") == step) & (F.col("table_name") == step))
-                .agg(F.sum("rows")).first()[0]
+            first = (
+                self.commits().where((F.col("run_id") == run_id) & (F.col("step") == step))
+                .orderBy("committed_at").select("rows").first()
             )
-            return StepResult(step, int(rows or 0), True)
+            return StepResult(step, int(first["rows"] or 0), True)
         load_id = f"{step}-{uuid.uuid4().hex[:12]}"
         written = {}
         for table, df in outputs().items():
@@ -211,7 +211,9 @@ class Warehouse:
             "run_id string, step string, table_name string, load_id string, rows bigint",
         ).withColumn("committed_at", F.current_timestamp())
         log.write.insertInto(self.name(COMMITS))
-        return StepResult(step, written.get(step, 0), False)
+        # The step's main table is its first output; the quarantine is secondary.
+        main = next(iter(written.values()), 0)
+        return StepResult(step, main, False)
 
 
 # ---------------------------------------------------------------------- pipeline steps
