@@ -49,3 +49,33 @@ def with_previous(
             for c in cols
         ],
     )
+
+
+def with_last_value(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    col: str,
+    num_partitions: int | None = None,
+    name: str | None = None,
+) -> DataFrame:
+    """Fill ``col`` forward: each row gets the last non-NULL ``col`` at or before it, per key.
+
+    Same layout as ``with_previous``: a local fill inside each range
+    partition, then rows before a partition's first non-NULL value take the
+    last non-NULL value of the same key from the partitions before, found
+    in the small (partition, key) table.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = name or col
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("__part", F.spark_partition_id())
+    w = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__fill", F.last(col, ignorenulls=True).over(w))
+    last = ranged.groupBy("__part", *keys).agg(F.max_by(col, F.when(F.col(col).isNotNull(), F.struct(*order))).alias("__lastv"))
+    wk = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("__part", *keys, F.last("__lastv", ignorenulls=True).over(wk).alias("__carry"))
+    joined = local.join(carried, ["__part", *keys], "left")
+    return joined.select(
+        *[c for c in df.columns if c != name], F.coalesce("__fill", "__carry").alias(name)
+    )
