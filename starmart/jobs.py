@@ -449,3 +449,27 @@ def export_star_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
         "time": star.build_time(ev),
     }
     return maintenance.export_star_partitioned(tables, new_run_dir(spark, "star-export"))
+
+
+# ---------------------------------------------------------------------------- sequences and graphs
+
+
+def next_track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators import transitions
+
+    return transitions.next_track_transitions(_events(spark, data_dir))
+
+
+def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators import transitions
+
+    return transitions.artist_transition_rank(star_frames(spark, data_dir)["songplays"])
+
+
+# ---------------------------------------------------------------------------- models
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators import churn
+
+    return churn.churn_prediction(_events(spark, data_dir))
