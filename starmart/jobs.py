@@ -473,3 +473,21 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.operators import churn
 
     return churn.churn_prediction(_events(spark, data_dir))
+
+
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators import models
+
+    return models.listener_segments(_events(spark, data_dir))
+
+
+def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators import models
+
+    return models.upgrade_propensity(_events(spark, data_dir))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators import models
+
+    return models.song_recommendations(star_frames(spark, data_dir)["songplays"])
