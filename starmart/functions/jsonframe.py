@@ -53,6 +53,19 @@ def frame_objects_py(texts: pd.Series) -> pd.Series:
     return texts.map(_frame_text, na_action="ignore")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing costs far more CPU than moving the raw text, so a few large
+    files (one Parquet row group each) are round-robined over all cores
+    first.  A scan of many files is left exactly as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def frame_records(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``__blank`` (bool), ``__malformed`` (bool) and ``__objs`` (array<variant>).
 

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.jsonframe import explode_records, frame_records
+from starmart.functions.jsonframe import explode_records, frame_records, spread
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 REJECT_COLUMNS = ["source", "location", "reason", "column_name"]
@@ -91,7 +91,7 @@ def valid_rows(staged: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def frame_log_lines(log_lines: DataFrame) -> DataFrame:
-    return frame_records(log_lines.select("log_file", "line_no", "line"), "line")
+    return frame_records(spread(log_lines.select("log_file", "line_no", "line")), "line")
 
 
 def stage_events(log_lines: DataFrame, paths: list[str]) -> DataFrame:
@@ -122,7 +122,7 @@ def event_rejects(staged: DataFrame) -> DataFrame:
 
 
 def frame_song_files(song_files: DataFrame) -> DataFrame:
-    return frame_records(song_files.select("path", "body"), "body")
+    return frame_records(spread(song_files.select("path", "body")), "body")
 
 
 def stage_songs(song_files: DataFrame) -> DataFrame:
