@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import star
@@ -162,14 +162,23 @@ class Warehouse:
         )
 
     def _write(self, table: str, df: DataFrame, load_id: str, sort_by: str | None, bucketed: bool) -> int:
-        obs = Observation(f"rows_{table}_{load_id}")
         out = df
         if sort_by and not bucketed:
             out = out.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
-        # Count on top of the plan: the range sampling job must not count rows too.
-        out = out.withColumn("load_id", F.lit(load_id)).observe(obs, F.count(F.lit(1)).alias("n"))
-        out.write.insertInto(self.name(table))
-        return int(obs.get["n"])
+        out.withColumn("load_id", F.lit(load_id)).write.insertInto(self.name(table))
+        # Row counts of the new partition come from its Parquet footers.
+        return self.spark.table(self.name(table)).where(F.col("load_id") == load_id).count()
+
+    def scratch(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` once to a fresh folder of this warehouse and read it back.
+
+        Loads stage their parsed records here, so the validity check, the
+        valid rows and the rejects all read the parsed columns instead of
+        parsing the raw text again.
+        """
+        path = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def run_step(
         self,
@@ -177,12 +186,11 @@ class Warehouse:
         step: str,
         outputs: Callable[[], dict[str, DataFrame]],
         before_commit: Callable[[str], None] | None = None,
-        check: Callable[[dict[str, int]], None] | None = None,
     ) -> StepResult:
         """Write a step's outputs to fresh partitions and commit them together.
 
-        Skips the step when ``run_id`` already committed it.  ``check`` sees
-        the written row counts before the commit and may raise to refuse it;
+        Skips the step when ``run_id`` already committed it.  ``outputs`` may
+        raise to refuse the step before anything is written;
         ``before_commit`` is a hook called between the writes and the commit.
         """
         if self.is_committed(run_id, step):
@@ -202,8 +210,6 @@ class Warehouse:
                 spec.sort_by if spec else None,
                 bool(spec and spec.bucket_by),
             )
-        if check is not None:
-            check(written)
         if before_commit is not None:
             before_commit(step)
         log = self.spark.createDataFrame(
@@ -219,6 +225,10 @@ class Warehouse:
 # ---------------------------------------------------------------------- pipeline steps
 
 
+def _staged_columns(staged: DataFrame, keep: list[str], spec) -> DataFrame:
+    return staged.select(*keep, "rec_no", *spec.names, "__fault")
+
+
 def load_staging_events(
     wh: Warehouse,
     log_lines: DataFrame,
@@ -230,38 +240,37 @@ def load_staging_events(
 ) -> StepResult:
     """Stage event log lines through a field map (validated before any scan).
 
+    The lines are parsed once into a scratch table of staged records.
     Lenient: valid records go to ``staging_events``, bad lines to the
-    quarantine.  Strict: faults are counted during the same pass that writes
-    the valid rows; any fault refuses the commit, so nothing becomes
-    visible, and ``LoadRejected`` is raised.
+    quarantine.  Strict: any bad record raises ``LoadRejected`` before
+    anything is written to the staging table.
     """
     paths = fmaps.resolve_paths(field_maps, map_name)
-    staged = staging.stage_events(log_lines, paths)
-    faults = Observation("staging_events_faults")
-    counted = staged.observe(faults, F.count_if(F.col("__fault").isNotNull()).alias("bad"))
+    staged = _staged_columns(staging.stage_events(log_lines, paths), ["log_file", "line_no"], STAGING_EVENTS)
 
     def outputs():
-        out = {"staging_events": staging.valid_rows(counted, STAGING_EVENTS)}
+        records = wh.scratch(staged, "staging_events")
+        if strict:
+            bad = records.where(F.col("__fault").isNotNull()).count()
+            if bad:
+                raise LoadRejected(f"{bad} event records are invalid; nothing was appended")
+        out = {"staging_events": staging.valid_rows(records, STAGING_EVENTS)}
         if not strict:
-            out[QUARANTINE] = staging.event_rejects(staged).select(F.lit("staging_events").alias("target"), "*")
+            out[QUARANTINE] = staging.event_rejects(records).select(F.lit("staging_events").alias("target"), "*")
         return out
 
-    def refuse_bad(_written):
-        bad = int(faults.get["bad"])
-        if strict and bad:
-            raise LoadRejected(f"{bad} event records are invalid; nothing was appended")
-
-    return wh.run_step(run_id or uuid.uuid4().hex, "staging_events", outputs, before_commit, refuse_bad)
+    return wh.run_step(run_id or uuid.uuid4().hex, "staging_events", outputs, before_commit)
 
 
 def load_staging_songs(wh: Warehouse, song_files: DataFrame, run_id: str | None = None, before_commit=None) -> StepResult:
     """Stage catalogue files by key name; bad files go to the quarantine."""
-    staged = staging.stage_songs(song_files)
+    staged = _staged_columns(staging.stage_songs(song_files), ["path"], STAGING_SONGS)
 
     def outputs():
+        records = wh.scratch(staged, "staging_songs")
         return {
-            "staging_songs": staging.valid_rows(staged, STAGING_SONGS),
-            QUARANTINE: staging.song_rejects(staged).select(F.lit("staging_songs").alias("target"), "*"),
+            "staging_songs": staging.valid_rows(records, STAGING_SONGS),
+            QUARANTINE: staging.song_rejects(records).select(F.lit("staging_songs").alias("target"), "*"),
         }
 
     return wh.run_step(run_id or uuid.uuid4().hex, "staging_songs", outputs, before_commit)
