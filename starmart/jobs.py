@@ -7,20 +7,18 @@ delegate all work to the operators and plans of the package.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import logging
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import history, sketches, star
-from starmart.plans import catalogue_reports, reports, star_queries
+from starmart.operators import churn, history, models, sketches, star, transitions
+from starmart.plans import catalogue_reports, maintenance, reports, star_queries
 from starmart.plans import warehouse as wh_mod
 from starmart.session import new_run_dir, read_source
 from starmart.sources import field_maps as fmaps
-from starmart.sources import staging
-
+from starmart.sources import inventory, raw_files, staging
 
 def _events(spark, data_dir):
     return read_source(spark, data_dir, "listen_events")
@@ -87,14 +85,10 @@ def field_map_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.sources import raw_files
-
     return raw_files.list_source_files(_log_lines(spark, data_dir), _song_files(spark, data_dir))
 
 
 def sample_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.sources import raw_files
-
     return raw_files.sample_source_records(_log_lines(spark, data_dir), _song_files(spark, data_dir))
 
 
@@ -404,15 +398,11 @@ def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.sources import inventory
-
     paths = fmaps.resolve_paths(_field_maps(spark, data_dir), "events_v3")
     return inventory.source_key_inventory(_log_lines(spark, data_dir), _song_files(spark, data_dir), paths)
 
 
 def user_id_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.sources import inventory
-
     return inventory.user_id_forms(_log_lines(spark, data_dir))
 
 
@@ -421,8 +411,6 @@ def user_id_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_day_load(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Load one day (default: the first day with log files) into a new warehouse."""
-    from starmart.plans import maintenance
-
     lines = _log_lines(spark, data_dir)
     if day is None:
         first = lines.agg(F.min("log_file").alias("f")).first()["f"]
@@ -432,14 +420,10 @@ def incremental_day_load(spark: SparkSession, data_dir: str, day: str | None = N
 
 
 def merge_catalogue_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans import maintenance
-
     return maintenance.merge_catalogue_dimensions(new_warehouse(spark), _catalogue(spark, data_dir))
 
 
 def export_star_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans import maintenance
-
     ev, cat = _events(spark, data_dir), _catalogue(spark, data_dir)
     tables = {
         "songplays": star.build_songplays(ev, cat),
@@ -455,14 +439,10 @@ def export_star_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators import transitions
-
     return transitions.next_track_transitions(_events(spark, data_dir))
 
 
 def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators import transitions
-
     return transitions.artist_transition_rank(star_frames(spark, data_dir)["songplays"])
 
 
@@ -470,24 +450,16 @@ def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators import churn
-
     return churn.churn_prediction(_events(spark, data_dir))
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators import models
-
     return models.listener_segments(_events(spark, data_dir))
 
 
 def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators import models
-
     return models.upgrade_propensity(_events(spark, data_dir))
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators import models
-
     return models.song_recommendations(star_frames(spark, data_dir)["songplays"])

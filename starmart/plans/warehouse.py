@@ -336,3 +336,29 @@ def run_etl(
     load_staging_songs(wh, song_files, run_id, before_commit=before_commit)
     populate_star(wh, run_id, before_commit=before_commit)
     return wh.row_counts()
+
+
+def run_etl_from_locations(
+    spark: SparkSession,
+    warehouse_root: str,
+    log_location: str,
+    field_map_location: str,
+    song_location: str,
+    map_name: str = "events_v3",
+    run_id: str | None = None,
+) -> DataFrame:
+    """The whole job on three source locations (folders of raw files or Parquet tables).
+
+    Log and catalogue folders are read recursively; the field map location
+    holds mapping files or a field-map table.  Returns (table_name,
+    row_count) after the run.
+    """
+    from starmart.sources import raw_files
+
+    wh = Warehouse(spark, warehouse_root)
+    run_id = run_id or uuid.uuid4().hex
+    maps = raw_files.read_field_maps(spark, field_map_location)
+    load_staging_events(wh, raw_files.read_log_lines(spark, log_location), maps, map_name, run_id)
+    load_staging_songs(wh, raw_files.read_song_files(spark, song_location), run_id)
+    populate_star(wh, run_id)
+    return wh.row_counts()

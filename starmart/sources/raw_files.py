@@ -113,3 +113,23 @@ def sample_source_records(log_lines: DataFrame, song_files: DataFrame, song_inde
     pick = first_n.orderBy(F.col("path").cast("binary").desc()).limit(1)
     songs = pick.select("path", F.lit(1).alias("line_no"), F.col("body").alias("text"))
     return events.unionByName(songs)
+
+
+def read_field_maps(spark: SparkSession, location: str) -> DataFrame:
+    """Field maps from a Parquet table, or from mapping files ``{"jsonpaths": [...]}``.
+
+    A mapping file's name (without extension) becomes its map name and the
+    position of a path in the list its column position.
+    """
+    if location.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(location).select("map_name", "position", "json_path")
+    files = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("wholetext", True)
+        .text(location)
+        .select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("body"))
+    )
+    paths = F.from_json("body", "struct<jsonpaths: array<string>>").getField("jsonpaths")
+    return files.select(
+        F.regexp_replace("name", r"\.[^.]*$", "").alias("map_name"), F.posexplode(paths).alias("position", "json_path")
+    ).select("map_name", F.col("position").cast("int").alias("position"), "json_path")
