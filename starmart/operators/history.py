@@ -18,22 +18,27 @@ from starmart.operators.sequence import with_previous
 CURRENT_USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "last_seen"]
 
 MERGE_USERS_CURRENT_SQL = """
-SELECT CAST(user_id AS INTEGER) AS user_id,
-       arg_max(first_name, (ts, received_at)) AS first_name, arg_max(last_name, (ts, received_at)) AS last_name,
-       arg_max(gender, (ts, received_at)) AS gender, arg_max(level, (ts, received_at)) AS level,
-       make_timestamp(MAX(ts) * 1000) AS last_seen
-FROM listen_events WHERE user_id <> '' GROUP BY 1
+SELECT CAST(user_id AS INTEGER) AS user_id, a.first_name, a.last_name, a.gender, a.level, last_seen
+FROM (SELECT user_id,
+             arg_max({'first_name': first_name, 'last_name': last_name, 'gender': gender, 'level': level},
+                     (ts, received_at, COALESCE(first_name, ''), COALESCE(last_name, ''), COALESCE(gender, ''),
+                      COALESCE(level, ''))) AS a,
+             make_timestamp(MAX(ts) * 1000) AS last_seen
+      FROM listen_events WHERE user_id <> '' GROUP BY user_id)
 """
 
 
 def latest_user_rows(events: DataFrame) -> DataFrame:
     """One row per listener: attributes of their latest event, plus its ordering key."""
-    order = F.struct("ts", "received_at")
+    # Ties on (ts, received_at) are broken by the attributes themselves, so
+    # the choice is the same however the events are split into batches.
+    tie = [F.coalesce(F.col(c), F.lit("")) for c in ("first_name", "last_name", "gender", "level")]
+    order = F.struct("ts", "received_at", *tie)
     attrs = F.struct("first_name", "last_name", "gender", "level")
     return (
         events.where(nonempty("user_id"))
         .groupBy(F.col("user_id").try_cast("int").alias("user_id"))
-        .agg(F.max_by(attrs, order).alias("a"), F.max(order).alias("seen"))
+        .agg(F.max_by(attrs, order).alias("a"), F.max(F.struct("ts", "received_at")).alias("seen"))
         .where(F.col("user_id").isNotNull())
         .select(
             "user_id",
@@ -59,7 +64,8 @@ def merge_users_current(current: DataFrame | None, batch: DataFrame) -> DataFram
     if current is None:
         return incoming
     both = current.unionByName(incoming)
-    order = F.struct("last_ts", "last_received_at")
+    tie = [F.coalesce(F.col(c), F.lit("")) for c in ("first_name", "last_name", "gender", "level")]
+    order = F.struct("last_ts", "last_received_at", *tie)
     row = F.struct(*[c for c in both.columns if c != "user_id"])
     return both.groupBy("user_id").agg(F.max_by(row, order).alias("r")).select("user_id", "r.*")
 

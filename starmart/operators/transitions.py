@@ -30,7 +30,8 @@ WITH p AS (
 o AS (SELECT session_id, artist, song,
              LAG(artist) OVER w AS from_artist, LAG(song) OVER w AS from_song,
              ROW_NUMBER() OVER w AS rn
-      FROM p WINDOW w AS (PARTITION BY session_id ORDER BY item_in_session, ts, artist, song))
+      FROM p WINDOW w AS (PARTITION BY session_id
+                          ORDER BY item_in_session NULLS FIRST, ts NULLS FIRST, artist NULLS FIRST, song NULLS FIRST))
 SELECT from_artist, from_song, artist AS to_artist, song AS to_song, COUNT(*) AS transitions,
        COUNT(DISTINCT session_id) AS sessions
 FROM o WHERE rn > 1 GROUP BY 1, 2, 3, 4
@@ -38,7 +39,11 @@ FROM o WHERE rn > 1 GROUP BY 1, 2, 3, 4
 
 
 def next_track_transitions(events: DataFrame) -> DataFrame:
-    """Counts of (track, next track) within sessions, after removing repeated deliveries."""
+    """Counts of (track, next track) within sessions, after removing repeated deliveries.
+
+    Plays are ordered by item_in_session, ts, artist and song, ascending
+    with NULLs first.
+    """
     plays = dedup_events(events).where(is_play()).select("session_id", "item_in_session", "ts", "artist", "song")
     order = ["item_in_session", "ts", "artist", "song"]
     prev = with_previous(
