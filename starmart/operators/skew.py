@@ -47,6 +47,17 @@ def broadcast_limit(spark) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def replicate_if_small(dim: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """Mark a dimension for broadcast when its measured size is within the limit.
+
+    This is the replicated-dimension layout: small dimensions are copied to
+    every task instead of shuffling the side they join.  A dimension above
+    the limit is returned unchanged and Spark plans a shuffle join.
+    """
+    limit = broadcast_limit(dim.sparkSession) if limit_bytes is None else limit_bytes
+    return F.broadcast(dim) if measured_bytes(dim) <= limit else dim
+
+
 def hot_keys(
     big: DataFrame,
     keys: list[str],

@@ -19,6 +19,10 @@ a pure function of ``start_time`` and holds every event millisecond by
 construction, so joining it would only repeat that computation at the cost
 of shuffling the fact; ``star_integrity_report`` checks that no fact time is
 missing from it.
+
+Users and songs are replicated to every task when their measured size is
+under the broadcast limit; the time dimension, which grows with the events,
+is never forced.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import replicate_if_small
+
 # The three questions as plain SQL over the star, used as a test oracle.
 LOYAL_USERS_SQL = """
 SELECT sp.user_id, u.first_name, u.last_name, COUNT(sp.user_id) AS plays
@@ -87,7 +93,7 @@ def loyal_users(songplays: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.count("user_id").alias("n"))
     )
     return (
-        per_user.join(users.select("user_id", "first_name", "last_name"), "user_id")
+        per_user.join(replicate_if_small(users.select("user_id", "first_name", "last_name")), "user_id")
         .groupBy("user_id", "first_name", "last_name")
         .agg(F.sum("n").cast("long").alias("plays"))
         .orderBy(F.desc("plays"), "user_id", "first_name", "last_name")
@@ -106,8 +112,8 @@ def top_listening_slots(songplays: DataFrame, users: DataFrame, songs: DataFrame
         .groupBy("user_id", _hour(), "song_id")
         .agg(F.count("session_id").alias("n"))
     )
-    joined = base.join(users.select("user_id", "level"), "user_id").join(
-        songs.select("song_id", "title"), "song_id"
+    joined = base.join(replicate_if_small(users.select("user_id", "level")), "user_id").join(
+        replicate_if_small(songs.select("song_id", "title")), "song_id"
     )
     return (
         joined.groupBy("level", "hour", "title")
@@ -137,7 +143,7 @@ def hour_title_cube(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     plans that aggregate's shuffle once and reuses it.
     """
     base = _hour_song_counts(songplays)
-    titled = base.join(songs.select("song_id", "title"), "song_id")
+    titled = base.join(replicate_if_small(songs.select("song_id", "title")), "song_id")
     total = base.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("sessions")).select(
         F.lit(None).cast("int").alias("hour"), F.lit(None).cast("string").alias("title"), "sessions"
     )
@@ -159,7 +165,7 @@ def hour_title_cube_single_pass(songplays: DataFrame, songs: DataFrame) -> DataF
     Every set counts the same joined rows, so the total equals the sum over
     titles; with no joined rows the result is empty.
     """
-    titled = _hour_song_counts(songplays).join(songs.select("song_id", "title"), "song_id")
+    titled = _hour_song_counts(songplays).join(replicate_if_small(songs.select("song_id", "title")), "song_id")
     return (
         titled.cube("hour", "title")
         .agg(F.sum("n").cast("long").alias("sessions"))

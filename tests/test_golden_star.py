@@ -177,3 +177,13 @@ def test_restart_inside_a_step(spark):
     run()
     counts = {r.table_name: r.row_count for r in wh.row_counts().collect()}
     assert counts == {"staging_events": 7, "staging_songs": 5, "songplays": 6, "users": 4, "songs": 4, "artists": 4, "time": 6}
+
+
+def test_reset_empties_all_tables(spark):
+    lines, maps, files = golden_sources(spark)
+    wh = warehouse.Warehouse(spark, new_run_dir(spark, "golden-reset"))
+    warehouse.load_staging_songs(wh, files)
+    assert wh.table("staging_songs").count() == 5
+    wh.reset()
+    counts = {r.table_name: r.row_count for r in wh.row_counts().collect()}
+    assert set(counts.values()) == {0}
