@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import star
 from starmart.operators.identity import next_identity
-from starmart.schemas import ALL_TABLES, BY_NAME, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
+from starmart.schemas import ALL_TABLES, BY_NAME, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from starmart.sources import field_maps as fmaps
 from starmart.sources import staging
 

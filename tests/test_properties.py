@@ -72,3 +72,24 @@ def test_session_time_zone_changes_nothing(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert ny == utc
+
+
+def test_shuffle_partitions_change_nothing(spark, small_dir):
+    from starmart import jobs
+
+    def run():
+        return (
+            bag(jobs.loyal_users(spark, small_dir).collect()),
+            bag(jobs.hour_title_cube(spark, small_dir).collect()),
+            bag(jobs.users_level_history(spark, small_dir).collect()),
+        )
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert few == many
