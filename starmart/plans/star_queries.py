@@ -132,25 +132,48 @@ def _hour_song_counts(songplays: DataFrame) -> DataFrame:
     return songplays.groupBy(_hour(), "song_id").agg(F.count("session_id").alias("n"))
 
 
+def _with_titles(counts: DataFrame, songs: DataFrame) -> DataFrame:
+    """Attach to each (hour, song_id) count the song's titles with their row multiplicity.
+
+    A left join keeps every fact count exactly once for the total and hour
+    parts, and lets all parts read one identical aggregate of the fact (an
+    inner join would make Catalyst push a not-null filter into a second copy
+    of it).  A song_id's titles are few: one per distinct version.
+    """
+    titles = (
+        songs.groupBy("song_id", "title")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("song_id")
+        .agg(F.collect_list(F.struct("title", "c")).alias("titles"))
+    )
+    return counts.join(replicate_if_small(titles), "song_id", "left")
+
+
+def _per_title(enriched: DataFrame) -> DataFrame:
+    """(hour, title, n) for counts whose song has song rows, n times the title's rows."""
+    return enriched.select("hour", "n", F.explode("titles").alias("t")).select(
+        "hour", F.col("t.title").alias("title"), (F.col("n") * F.col("t.c")).alias("n")
+    )
+
+
 def hour_title_cube(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """Grand total, per title, per hour and per (hour, title), as a union of four parts.
 
-    Each part joins only the dimensions it needs, so a song_id with two song
-    rows counts twice in the title parts and title subtotals may exceed the
-    total.  The total part always yields one row, 0 on empty input.
-
-    All four parts read one aggregate of the fact by (hour, song_id); Spark
-    plans that aggregate's shuffle once and reuses it.
+    Each part counts as if it joined only the dimensions it needs, so a
+    song_id with two song rows counts twice in the title parts and title
+    subtotals may exceed the total.  The total part always yields one row,
+    0 on empty input.  All four parts read one aggregate of the fact by
+    (hour, song_id), whose shuffle Spark plans once and reuses.
     """
-    base = _hour_song_counts(songplays)
-    titled = base.join(replicate_if_small(songs.select("song_id", "title")), "song_id")
-    total = base.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("sessions")).select(
+    enriched = _with_titles(_hour_song_counts(songplays), songs)
+    titled = _per_title(enriched)
+    total = enriched.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("sessions")).select(
         F.lit(None).cast("int").alias("hour"), F.lit(None).cast("string").alias("title"), "sessions"
     )
     by_title = titled.groupBy("title").agg(F.sum("n").cast("long").alias("sessions")).select(
         F.lit(None).cast("int").alias("hour"), "title", "sessions"
     )
-    by_hour = base.groupBy("hour").agg(F.sum("n").cast("long").alias("sessions")).select(
+    by_hour = enriched.groupBy("hour").agg(F.sum("n").cast("long").alias("sessions")).select(
         "hour", F.lit(None).cast("string").alias("title"), "sessions"
     )
     by_pair = titled.groupBy("hour", "title").agg(F.sum("n").cast("long").alias("sessions")).select(
@@ -165,7 +188,7 @@ def hour_title_cube_single_pass(songplays: DataFrame, songs: DataFrame) -> DataF
     Every set counts the same joined rows, so the total equals the sum over
     titles; with no joined rows the result is empty.
     """
-    titled = _hour_song_counts(songplays).join(replicate_if_small(songs.select("song_id", "title")), "song_id")
+    titled = _per_title(_with_titles(_hour_song_counts(songplays), songs))
     return (
         titled.cube("hour", "title")
         .agg(F.sum("n").cast("long").alias("sessions"))
