@@ -12,7 +12,7 @@ named in the log (a partition filter, so pruning skips the rest).  A step
 interrupted before its commit leaves an invisible partition and is simply
 redone under a new ``load_id``; a committed step is skipped when the same
 run is started again.  Nothing is ever overwritten or deleted, so appends
-keep the reference semantics: running the job twice without a reset doubles
+keep append semantics: running the job twice without a reset doubles
 staging and the dimensions and appends four times the facts.
 """
 

@@ -79,7 +79,7 @@ def stage_records(records: DataFrame, spec: TableSpec, paths: list[str], keep: l
     staged = raws.select(*keep, "rec_no", "__malformed", *values, *flags).withColumn("__fault", first)
     # Filters on the fault must run on the computed columns: without this
     # node Catalyst would inline all conversions and checks into every filter
-    # above and evaluate them again per reference.  It also counts records.
+    # above and evaluate them again for every use.  It also counts records.
     return staged.observe(f"staged_{spec.name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("records"))
 
 
