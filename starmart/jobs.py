@@ -264,6 +264,14 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_activity_summary(_events(spark, data_dir))
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_funnel(_events(spark, data_dir))
+
+
+def ad_load_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ad_load_by_level(_events(spark, data_dir))
+
+
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.retention_cohorts(_events(spark, data_dir))
 

@@ -309,3 +309,63 @@ def users_with_level_changes(events: DataFrame) -> DataFrame:
         )
         .where(F.col("n_levels") >= 2)
     )
+
+
+SESSION_FUNNEL_SQL = """
+SELECT day, level, COUNT(*) AS sessions, COUNT(*) FILTER (WHERE home) AS with_home,
+       COUNT(*) FILTER (WHERE play) AS with_play, COUNT(*) FILTER (WHERE upgrade_page) AS with_upgrade_page,
+       COUNT(*) FILTER (WHERE upgraded) AS with_upgrade
+FROM (SELECT session_id, CAST(make_timestamp(MIN(ts) * 1000) AS DATE) AS day,
+             CASE WHEN BOOL_OR(level = 'paid') THEN 'paid' ELSE 'free' END AS level,
+             BOOL_OR(page = 'Home') AS home, BOOL_OR(page = 'NextSong') AS play,
+             BOOL_OR(page = 'Upgrade') AS upgrade_page, BOOL_OR(page = 'Submit Upgrade') AS upgraded
+      FROM listen_events GROUP BY session_id)
+GROUP BY day, level
+"""
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """How far sessions get: home page, a play, the upgrade page, a submitted upgrade.
+
+    One row per (day of the session's first event, session level), where a
+    session is paid if any of its events is.  Sessions are reduced to one
+    row of flags first, then counted.
+    """
+    page = F.col("page")
+    per_session = events.groupBy("session_id").agg(
+        utc_date(F.min("ts")).alias("day"),
+        F.when(F.bool_or(F.col("level") == "paid"), "paid").otherwise("free").alias("level"),
+        F.bool_or(page == "Home").alias("home"),
+        F.bool_or(is_play()).alias("play"),
+        F.bool_or(page == "Upgrade").alias("upgrade_page"),
+        F.bool_or(page == "Submit Upgrade").alias("upgraded"),
+    )
+    return per_session.groupBy("day", "level").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("home").alias("with_home"),
+        F.count_if("play").alias("with_play"),
+        F.count_if("upgrade_page").alias("with_upgrade_page"),
+        F.count_if("upgraded").alias("with_upgrade"),
+    )
+
+
+AD_LOAD_BY_LEVEL_SQL = """
+SELECT CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE) AS month, level,
+       COUNT(*) FILTER (WHERE page = 'Roll Advert') AS adverts,
+       CAST(SUM(length) FILTER (WHERE page = 'NextSong') AS DOUBLE) / 3600 AS listen_hours,
+       COUNT(*) FILTER (WHERE page = 'Roll Advert')
+         / NULLIF(CAST(SUM(length) FILTER (WHERE page = 'NextSong') AS DOUBLE) / 3600, 0) AS adverts_per_hour
+FROM listen_events GROUP BY 1, 2
+"""
+
+
+def ad_load_by_level(events: DataFrame) -> DataFrame:
+    """Adverts per hour of listening, by UTC month and subscription level."""
+    hours = F.sum(F.when(is_play(), F.col("length"))).cast("double") / 3600
+    agg = events.groupBy(month_start(epoch_ms_to_timestamp("ts")).alias("month"), "level").agg(
+        F.count_if(F.col("page") == "Roll Advert").alias("adverts"), hours.alias("listen_hours")
+    )
+    return agg.withColumn(
+        "adverts_per_hour",
+        F.when(F.col("listen_hours") != 0, F.col("adverts") / F.col("listen_hours")),
+    )

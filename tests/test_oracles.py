@@ -34,6 +34,8 @@ CASES = {
     "session_summary": (jobs.session_summary, r.SESSION_SUMMARY_SQL),
     "user_activity_summary": (jobs.user_activity_summary, r.USER_ACTIVITY_SUMMARY_SQL),
     "retention_cohorts": (jobs.retention_cohorts, r.RETENTION_COHORTS_SQL),
+    "session_funnel": (jobs.session_funnel, r.SESSION_FUNNEL_SQL),
+    "ad_load_by_level": (jobs.ad_load_by_level, r.AD_LOAD_BY_LEVEL_SQL),
     "dedup_events": (jobs.dedup_events, r.DEDUP_EVENTS_SQL),
     "users_with_level_changes": (jobs.users_with_level_changes, r.USERS_WITH_LEVEL_CHANGES_SQL),
     "catalogue_match_rate": (jobs.catalogue_match_rate, cr.CATALOGUE_MATCH_RATE_SQL),
