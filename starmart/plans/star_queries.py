@@ -20,9 +20,12 @@ construction, so joining it would only repeat that computation at the cost
 of shuffling the fact; ``star_integrity_report`` checks that no fact time is
 missing from it.
 
-Users and songs are replicated to every task when their measured size is
-under the broadcast limit; the time dimension, which grows with the events,
-is never forced.
+Dimensions meet already aggregated fact counts.  Adaptive execution turns
+those joins into broadcasts at run time when the shuffled dimension is
+small, a size it has measured; nothing is broadcast by force, so the time
+dimension, which grows with the events, is never replicated.  Stored
+dimension tables can be replicated up front with
+``operators.skew.replicate_if_small``.
 """
 
 from __future__ import annotations
@@ -32,8 +35,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import replicate_if_small
-
 # The three questions as DuckDB SQL over the star tables, used as a test oracle.
 LOYAL_USERS_SQL = """
 SELECT per_listener.user_id, v.first_name, v.last_name, SUM(per_listener.n) AS plays
@@ -91,7 +92,7 @@ def loyal_users(songplays: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.count("user_id").alias("n"))
     )
     return (
-        per_user.join(replicate_if_small(users.select("user_id", "first_name", "last_name")), "user_id")
+        per_user.join(users.select("user_id", "first_name", "last_name"), "user_id")
         .groupBy("user_id", "first_name", "last_name")
         .agg(F.sum("n").cast("long").alias("plays"))
         .orderBy(F.desc("plays"), "user_id", "first_name", "last_name")
@@ -110,8 +111,8 @@ def top_listening_slots(songplays: DataFrame, users: DataFrame, songs: DataFrame
         .groupBy("user_id", _hour(), "song_id")
         .agg(F.count("session_id").alias("n"))
     )
-    joined = base.join(replicate_if_small(users.select("user_id", "level")), "user_id").join(
-        replicate_if_small(songs.select("song_id", "title")), "song_id"
+    joined = base.join(users.select("user_id", "level"), "user_id").join(
+        songs.select("song_id", "title"), "song_id"
     )
     return (
         joined.groupBy("level", "hour", "title")
@@ -144,7 +145,7 @@ def _with_titles(counts: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy("song_id")
         .agg(F.collect_list(F.struct("title", "c")).alias("titles"))
     )
-    return counts.join(replicate_if_small(titles), "song_id", "left")
+    return counts.join(titles, "song_id", "left")
 
 
 def _per_title(enriched: DataFrame) -> DataFrame:

@@ -93,3 +93,16 @@ def test_shuffle_partitions_change_nothing(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert few == many
+
+
+def test_small_dimension_is_replicated_only_under_the_limit(spark):
+    from starmart.operators.skew import replicate_if_small
+
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    fact = spark.range(100).selectExpr("cast(id % 3 as int) as k")
+
+    def plan(d):
+        return fact.join(d, "k")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in plan(replicate_if_small(dim, limit_bytes=1 << 20)).lower()
+    assert "broadcast" not in plan(replicate_if_small(dim, limit_bytes=0)).lower()
