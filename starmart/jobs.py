@@ -302,6 +302,10 @@ def near_miss_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_reports.near_miss_matches(_events(spark, data_dir), _catalogue(spark, data_dir))
 
 
+def fuzzy_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.fuzzy_songplays(_events(spark, data_dir), _catalogue(spark, data_dir))
+
+
 def artist_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_reports.artist_versions(_catalogue(spark, data_dir))
 

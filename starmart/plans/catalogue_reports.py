@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.timeparts import utc_date, week_start
+from starmart.functions.timeparts import epoch_ms_to_timestamp, utc_date, week_start
+from starmart.operators.skew import skew_safe_join
 from starmart.plans.reports import is_play, ranked_top
 
 WHITESPACE_EDGES = r"^\s+|\s+$"
@@ -315,3 +316,42 @@ def star_integrity_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+FUZZY_SONGPLAYS_SQL = r"""
+SELECT make_timestamp(ev.ts * 1000) AS start_time, TRY_CAST(ev.user_id AS INTEGER) AS user_id, ev.level,
+       cat.song_id, cat.artist_id, ev.session_id, ev.location, ev.user_agent,
+       (ev.artist = cat.artist_name AND ev.song = cat.title) AS exact
+FROM listen_events AS ev
+JOIN song_records AS cat
+  ON lower(regexp_replace(ev.artist, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(cat.artist_name, '^\s+|\s+$', '', 'g'))
+ AND lower(regexp_replace(ev.song, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(cat.title, '^\s+|\s+$', '', 'g'))
+"""
+
+
+def fuzzy_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Song-play facts matched after trimming edge white space and folding case.
+
+    Every event is paired with every catalogue record whose folded artist
+    name and title equal the event's; ``exact`` marks pairs that also match
+    exactly, so the rest is what a lenient match would recover.  The join
+    is the same skew-safe plan as the exact fact, on the folded keys.
+    """
+    ev = events.select(
+        epoch_ms_to_timestamp("ts").alias("start_time"),
+        F.col("user_id").try_cast("int").alias("user_id"),
+        "level", "session_id", "location", "user_agent",
+        F.col("artist").alias("__artist"), F.col("song").alias("__song"),
+        fold("artist").alias("__fa"), fold("song").alias("__fs"),
+    ).where(F.col("__fa").isNotNull() & F.col("__fs").isNotNull())
+    cat = catalogue.select(
+        "song_id", "artist_id",
+        F.col("artist_name").alias("__cat_artist"), F.col("title").alias("__cat_title"),
+        fold("artist_name").alias("__ca"), fold("title").alias("__ct"),
+    ).where(F.col("__ca").isNotNull() & F.col("__ct").isNotNull())
+    joined = skew_safe_join(ev, cat, ["__fa", "__fs"], ["__ca", "__ct"])
+    exact = (F.col("__artist") == F.col("__cat_artist")) & (F.col("__song") == F.col("__cat_title"))
+    return joined.select(
+        "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
+        exact.alias("exact"),
+    )

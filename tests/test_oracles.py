@@ -41,6 +41,7 @@ CASES = {
     "catalogue_match_rate": (jobs.catalogue_match_rate, cr.CATALOGUE_MATCH_RATE_SQL),
     "unmatched_tracks": (jobs.unmatched_tracks, cr.UNMATCHED_TRACKS_SQL),
     "near_miss_matches": (jobs.near_miss_matches, cr.NEAR_MISS_MATCHES_SQL),
+    "fuzzy_songplays": (jobs.fuzzy_songplays, cr.FUZZY_SONGPLAYS_SQL),
     "artist_versions": (jobs.artist_versions, cr.ARTIST_VERSIONS_SQL),
     "duplicate_catalogue_records": (jobs.duplicate_catalogue_records, cr.DUPLICATE_CATALOGUE_RECORDS_SQL),
     "title_collisions": (jobs.title_collisions, cr.TITLE_COLLISIONS_SQL),
