@@ -2,8 +2,8 @@
 
 Lines are normalised (lower case, letters and digits only, single blanks) and
 hashed, so exact copies are one class from the start.  Every class has a
-SimHash fingerprint of its words, summed up two counters to a long while the
-words stream by.  Fingerprints of at most ``MAX_BITS`` differing bits agree in
+SimHash fingerprint of its distinct words, summed up two counters to a long while
+the words stream by; a word that fills a line so counts no more than others.  Fingerprints of at most ``MAX_BITS`` differing bits agree in
 two of five blocks, and are joined on each choice of two.  Candidates then
 need an edit similarity of ``similarity``.  Of each connected group the first
 occurrence stays, by document id and line number.
@@ -49,16 +49,16 @@ def _fingerprint(ones: list[Column], count: Column) -> Column:
 
 
 def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, line_no, class, fp)`` of every line with a letter or digit."""
+    """``(doc, line_no, class, length, fp)`` of every line with a letter or digit."""
     plain = _lines(docs, id_col, text_col).select("doc", "line_no", normalised(F.col("line")).alias("plain")).where("plain <> ''")
-    word_hash = plain.select("doc", "line_no", F.xxhash64("plain").alias("class"), F.explode(F.split("plain", " ")).alias("word")).select(
-        "doc", "line_no", "class", F.xxhash64("word").alias("h")
-    )
+    word_hash = plain.select(
+        "doc", "line_no", F.xxhash64("plain").alias("class"), F.length("plain").alias("length"), F.explode(F.array_distinct(F.split("plain", " "))).alias("word")
+    ).select("doc", "line_no", "class", "length", F.xxhash64("word").alias("h"))
     sums = [
         F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(TWO_COUNTERS))).alias(f"ones_{i}") for i in range(32)
     ]
-    counted = word_hash.groupBy("doc", "line_no", "class").agg(F.count("*").alias("n"), *sums)
-    return counted.select("doc", "line_no", "class", _fingerprint([F.col(f"ones_{i}") for i in range(32)], F.col("n")).alias("fp"))
+    counted = word_hash.groupBy("doc", "line_no", "class", "length").agg(F.count("*").alias("n"), *sums)
+    return counted.select("doc", "line_no", "class", "length", _fingerprint([F.col(f"ones_{i}") for i in range(32)], F.col("n")).alias("fp"))
 
 
 def _close_fingerprints(classes: DataFrame) -> DataFrame:
@@ -80,14 +80,19 @@ def _close_fingerprints(classes: DataFrame) -> DataFrame:
     ).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
 
 
-def _candidates(classes: DataFrame, tables: RunTables) -> DataFrame:
-    """Pairs ``(u, v)`` of line classes with equal or close fingerprints."""
+def _allowed(similarity: float, a: str, b: str) -> Column:
+    """Largest edit distance of two lines of these lengths."""
+    return F.floor((1 - similarity) * F.greatest(a, b) + F.lit(1e-9)).cast("int")
+
+
+def _candidates(classes: DataFrame, similarity: float, tables: RunTables) -> DataFrame:
+    """Pairs ``(u, v)`` of line classes with equal or close fingerprints and fitting lengths."""
     close = tables.keep(_close_fingerprints(classes), "close")
-    one = classes.select("fp", "class")
-    left = one.select(F.col("fp").alias("a"), F.col("class").alias("u"))
-    right = one.select(F.col("fp").alias("b"), F.col("class").alias("v"))
-    equal = left.join(right, F.col("a") == F.col("b")).where(F.col("u") < F.col("v")).select("u", "v")
-    return equal.unionAll(close.join(left, "a").join(right, "b").select("u", "v"))
+    left = classes.select(F.col("fp").alias("a"), F.col("class").alias("u"), F.col("length").alias("m"))
+    right = classes.select(F.col("fp").alias("b"), F.col("class").alias("v"), F.col("length").alias("n"))
+    fits = F.abs(F.col("m") - F.col("n")) <= _allowed(similarity, "m", "n")
+    equal = left.join(right, (F.col("a") == F.col("b")) & (F.col("u") < F.col("v")) & fits).select("u", "v")
+    return equal.unionAll(close.join(left, "a").join(right, "b").where(fits).select("u", "v"))
 
 
 def _similar_enough(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -95,13 +100,8 @@ def _similar_enough(pairs: DataFrame, texts: DataFrame, similarity: float) -> Da
     both = pairs.join(texts.select(F.col("class").alias("u"), F.col("plain").alias("a")), "u").join(
         texts.select(F.col("class").alias("v"), F.col("plain").alias("b")), "v"
     )
-    allowed = F.floor((1 - similarity) * F.greatest(F.length("a"), F.length("b")) + F.lit(1e-9)).cast("int")
-    return (
-        both.withColumn("allowed", allowed)
-        .where(F.abs(F.length("a") - F.length("b")) <= F.col("allowed"))
-        .where(F.expr("levenshtein(a, b, allowed)") >= 0)
-        .select("u", "v")
-    )
+    sized = both.withColumns({"m": F.length("a"), "n": F.length("b")}).withColumn("allowed", _allowed(similarity, "m", "n"))
+    return sized.where(F.expr("levenshtein(a, b, allowed)") >= 0).select("u", "v")
 
 
 def drop_repeated_lines(
@@ -111,9 +111,9 @@ def drop_repeated_lines(
     tables = RunTables(docs.sparkSession, "line-dedup")
     lines = tables.keep(line_table(docs, id_col, text_col), "lines")
     classes = tables.keep(
-        lines.groupBy("class").agg(F.min("fp").alias("fp"), F.min(F.struct("doc", "line_no")).alias("first")), "classes"
+        lines.groupBy("class").agg(F.min("fp").alias("fp"), F.min("length").alias("length"), F.min(F.struct("doc", "line_no")).alias("first")), "classes"
     )
-    pairs = tables.keep(_candidates(classes, tables), "candidates")
+    pairs = tables.keep(_candidates(classes, similarity, tables), "candidates")
     asked = pairs.select(F.col("u").alias("class")).unionAll(pairs.select(F.col("v").alias("class"))).distinct()
     asked = tables.keep(classes.join(asked, "class").select("class", "first.doc", "first.line_no"), "asked")
     sources = docs.join(replicate_if_small(asked.select(F.col("doc").alias(id_col)).distinct()), id_col, "left_semi")
@@ -132,14 +132,13 @@ def drop_repeated_lines(
 
 
 def _without(docs: DataFrame, cuts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Cut the listed lines from each text in one pass over its lines.
+    """Cut the listed lines from each text.
 
-    The sorted list is walked along with the text: the state is the number of
-    listed lines already met, so long texts cost no more per line than short ones.
+    The stretches between them are copied whole, so the cost follows the length
+    of the text and the number of cuts, not their product.
     """
     lines = F.split(F.col(text_col), "\n")
     cut = F.col("__cut")
-    # Gaps between cut lines are copied whole, so the cost follows the number of cuts.
     ends = F.concat(cut, F.array(F.size(lines)))
     starts = F.concat(F.array(F.lit(0)), F.transform(cut, lambda i: i + 1))
     gaps = F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, F.greatest(b - a, F.lit(0))))
