@@ -3,11 +3,12 @@
 A line (or a catalogue file body) holds zero or more complete JSON objects.
 Spark's JSON parser stops after the first value, so ``{..}{..}`` would
 silently lose the second object.  Framing instead wraps the text in an array
-with a comma at every ``}``-``{`` boundary and parses that once in the JVM.
-The parse is accepted only when it yields exactly one object per boundary
-plus one: a boundary inside a string value cannot create an element, so any
-such text is recognised and handed, alone, to a small Python framer that
-walks the text with the standard JSON decoder.
+with a marker element at every ``}``-``{`` boundary and at the end, and parses
+that once in the JVM.  The parse is accepted only when values and markers strictly
+alternate: trailing text loses the last marker, a comma between objects adds a
+value, and a boundary inside a string value hides its marker.  Text with a
+boundary that fails this is handed, alone, to a small Python framer that walks
+it with the standard JSON decoder, so accepted text is never changed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOUNDARY = r"\}\s*\{"
 BLANK = r"^\s*$"
+MARKER = "\ue000end of record\ue000"
 
 
 def _frame_text(text: str):
@@ -75,7 +77,7 @@ def frame_records(df: DataFrame, text_col: str) -> DataFrame:
     receives only ambiguous texts (all others are passed as NULL).
     """
     text = F.col(text_col)
-    wrapped = F.concat(F.lit("["), F.regexp_replace(text, BOUNDARY, "},{"), F.lit("]"))
+    wrapped = F.concat(F.lit("["), F.regexp_replace(text, BOUNDARY, f'}},"{MARKER}",{{'), F.lit(f',"{MARKER}"]'))
     parsed = df.select(
         "*",
         text.rlike(BLANK).alias("__blank"),
@@ -85,19 +87,27 @@ def frame_records(df: DataFrame, text_col: str) -> DataFrame:
     arr, nb, blank = F.col("__arr"), F.col("__nb"), F.col("__blank")
     checked = parsed.select(
         "*",
-        (arr.isNotNull() & (F.size(arr) == nb + 1) & text.rlike(r"^\s*\{")).alias("__ok"),
+        (
+            arr.isNotNull()
+            & (F.size(arr) == 2 * (nb + 1))
+            & text.rlike(r"^\s*\{")
+            & ~text.contains(MARKER)
+            & (F.size(F.filter(arr, lambda v, i: (i % 2 == 1) & (F.try_variant_get(v, "$", "string") == MARKER))) == nb + 1)
+        ).alias("__ok"),
     )
     ok = F.col("__ok")
-    ambiguous = ~blank & ~ok & (nb > 0)
+    ambiguous = ~blank & ~ok & ((nb > 0) | text.contains(MARKER))
     slow = checked.select("*", frame_objects_py(F.when(ambiguous, text)).alias("__texts"))
-    texts = F.col("__texts")
+    slow = slow.withColumn("__walked", F.transform("__texts", lambda t: F.try_parse_json(t)))
+    walked = F.col("__walked")
+    unreadable = walked.isNull() | F.exists(walked, lambda v: v.isNull())
     return slow.select(
         *df.columns,
         "__blank",
-        (~blank & ~ok & texts.isNull()).alias("__malformed"),
+        (~blank & ~F.coalesce(ok, F.lit(False)) & unreadable).alias("__malformed"),
         F.when(blank, F.array().cast("array<variant>"))
-        .when(ok, arr)
-        .otherwise(F.transform(texts, lambda t: F.parse_json(t)))
+        .when(ok, F.filter(arr, lambda v, i: i % 2 == 0))
+        .when(~unreadable, walked)
         .alias("__objs"),
     )
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import ensure_checkpoint_dir
+
 
 def with_previous(
     df: DataFrame,
@@ -33,6 +35,9 @@ def with_previous(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("__part", F.spark_partition_id())
+    # Range bounds come from a sample: both readers below must see one and the same division.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     w = Window.partitionBy("__part", *keys).orderBy(*order)
     local = ranged.select(
         "*", *[F.lag(c).over(w).alias(f"__lag_{c}") for c in cols], F.row_number().over(w).alias("__rn")
@@ -70,6 +75,9 @@ def with_last_value(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = name or col
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("__part", F.spark_partition_id())
+    # Range bounds come from a sample: both readers below must see one and the same division.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     w = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("__fill", F.last(col, ignorenulls=True).over(w))
     last = ranged.groupBy("__part", *keys).agg(F.max_by(col, F.when(F.col(col).isNotNull(), F.struct(*order))).alias("__lastv"))

@@ -147,15 +147,17 @@ SAMPLE_COLUMNS = ["ts", "user_id", "session_id", "item_in_session", "page", "lev
 def sample_plays_per_listener(events: DataFrame, k: int = 20, seed: int = 11, buckets: int = 64) -> DataFrame:
     """Up to ``k`` plays per listener, drawn uniformly without replacement.
 
-    Each play gets a seeded random key; a listener's sample is its ``k``
-    smallest keys.  They are found in two rounds so no task holds all of a
+    Each play's key is a seeded hash of its columns and copy number, so the
+    same input gives the same rows however it is partitioned; a listener's
+    sample is its ``k`` smallest keys.  They are found in two rounds so no task holds all of a
     listener's plays: first the ``k`` smallest within each of ``buckets``
     key ranges, then the ``k`` smallest of those at most ``buckets * k``.
     """
-    plays = events.where(is_play() & nonempty("user_id")).select(*SAMPLE_COLUMNS).withColumn(
-        "__r", F.rand(seed)
-    )
-    plays = plays.withColumn("__b", F.floor(F.col("__r") * buckets).cast("int"))
+    plays = events.where(is_play() & nonempty("user_id")).select(*SAMPLE_COLUMNS)
+    copies = plays.groupBy(*SAMPLE_COLUMNS).agg(F.count("*").cast("int").alias("__copies"))
+    plays = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    plays = plays.withColumn("__r", F.xxhash64(F.lit(seed), "__copy", *SAMPLE_COLUMNS))
+    plays = plays.withColumn("__b", F.pmod(F.xxhash64("__r"), F.lit(buckets)))
     w1 = Window.partitionBy("user_id", "__b").orderBy("__r")
     first = plays.withColumn("__n", F.row_number().over(w1)).where(F.col("__n") <= k)
     w2 = Window.partitionBy("user_id").orderBy("__r")

@@ -75,12 +75,9 @@ def hot_keys(
     counts = sample.groupBy(*keys).count()
     total = sample.count()
     floor = max(2, int(total * min_share))
-    return (
-        counts.where(F.col("count") >= floor)
-        .orderBy(F.desc("count"))
-        .limit(max_keys)
-        .select(*keys)
-    )
+    chosen = counts.where(F.col("count") >= floor).orderBy(F.desc("count"), *keys).limit(max_keys).select(*keys)
+    # Both sides of a join must salt the same keys, so the set is fixed here.
+    return big.sparkSession.createDataFrame(chosen.collect(), chosen.schema)
 
 
 def _row_hash(df: DataFrame) -> Column:

@@ -113,7 +113,9 @@ def artist_transition_rank(songplays: DataFrame, damping: float = DAMPING) -> Da
     )
     ranks = nodes.select("node", "out_weight", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(F.col("out_weight") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(MAX_ROUNDS):
+    for done in range(MAX_ROUNDS + 1):
+        if done == MAX_ROUNDS:
+            raise RuntimeError(f"ranks did not settle in {MAX_ROUNDS} rounds")
         contrib = (
             probs.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))

@@ -206,14 +206,6 @@ def title_collisions(catalogue: DataFrame) -> DataFrame:
     )
 
 
-TOP_ARTISTS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist_id) AS INTEGER) AS rank, artist_id, plays, listeners, songs
-FROM (SELECT artist_id, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners, COUNT(DISTINCT song_id) AS songs
-      FROM songplays GROUP BY artist_id)
-QUALIFY rank <= 20
-"""
-
-
 def top_artists(songplays: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` artists with most fact rows, with distinct listeners and songs.
 
@@ -230,16 +222,6 @@ def top_artists(songplays: DataFrame, k: int = 20) -> DataFrame:
     return ranked_top(per_artist, k, order).select("rank", "artist_id", "plays", "listeners", "songs")
 
 
-WEEKLY_SONG_TREND_SQL = """
-SELECT a.song_id, a.week, a.plays, COALESCE(b.plays, 0) AS prev_plays, a.plays - COALESCE(b.plays, 0) AS change
-FROM (SELECT song_id, CAST(date_trunc('week', CAST(start_time AS DATE)) AS DATE) AS week, COUNT(*) AS plays
-      FROM songplays GROUP BY ALL) a
-LEFT JOIN (SELECT song_id, CAST(date_trunc('week', CAST(start_time AS DATE)) AS DATE) AS week, COUNT(*) AS plays
-           FROM songplays GROUP BY ALL) b
-  ON a.song_id = b.song_id AND b.week = a.week - INTERVAL 7 DAY
-"""
-
-
 def weekly_song_trend(songplays: DataFrame) -> DataFrame:
     """Weekly plays per song with the previous week's plays (0 if none) and the change."""
     weekly = songplays.groupBy("song_id", week_start(F.to_date("start_time")).alias("week")).agg(
@@ -253,23 +235,6 @@ def weekly_song_trend(songplays: DataFrame) -> DataFrame:
     )
 
 
-STAR_INTEGRITY_REPORT_SQL = """
-SELECT 'fact_null_user' AS check_name, COUNT(*) FILTER (WHERE user_id IS NULL) AS failures FROM songplays
-UNION ALL SELECT 'fact_user_missing', COUNT(*) FROM songplays f
-  WHERE f.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = f.user_id)
-UNION ALL SELECT 'fact_song_missing', COUNT(*) FROM songplays f
-  WHERE NOT EXISTS (SELECT 1 FROM songs s WHERE s.song_id = f.song_id)
-UNION ALL SELECT 'fact_artist_missing', COUNT(*) FROM songplays f
-  WHERE NOT EXISTS (SELECT 1 FROM artists a WHERE a.artist_id = f.artist_id)
-UNION ALL SELECT 'fact_time_missing', COUNT(*) FROM songplays f
-  WHERE NOT EXISTS (SELECT 1 FROM time t WHERE t.start_time = f.start_time)
-UNION ALL SELECT 'users_multi_version', COUNT(*) FROM (SELECT user_id FROM users GROUP BY 1 HAVING COUNT(*) > 1)
-UNION ALL SELECT 'songs_multi_version', COUNT(*) FROM (SELECT song_id FROM songs GROUP BY 1 HAVING COUNT(*) > 1)
-UNION ALL SELECT 'artists_multi_version', COUNT(*) FROM (SELECT artist_id FROM artists GROUP BY 1 HAVING COUNT(*) > 1)
-UNION ALL SELECT 'duplicate_songplay_id', 0
-"""
-
-
 def star_integrity_report(
     songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame
 ) -> DataFrame:

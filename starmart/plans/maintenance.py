@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.conversions import to_numeric
 from starmart.operators import star
 from starmart.operators.identity import next_identity
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import QUARANTINE, Warehouse
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, SONGS, ARTISTS
 from starmart.sources import field_maps as fmaps
 from starmart.sources import staging
 
 
+DAY_TABLES = ["staging_events", "songplays", "users", "time"]
+
+
 class AlreadyLoaded(RuntimeError):
     """The requested day was loaded before."""
 
@@ -36,10 +40,9 @@ def staged_catalogue(records: DataFrame) -> DataFrame:
     ).select(*STAGING_SONGS.names)
 
 
-def day_prefix(day: str) -> str:
-    """Path prefix of the event log files of one UTC date (YYYY-MM-DD)."""
-    y, m, _ = day.split("-")
-    return f"log-data/{y}/{m}/{day}-"
+def named_for_day(log_file: Column, day: str) -> Column:
+    """True for event log files of one UTC date (YYYY-MM-DD), in whatever folder they lie."""
+    return log_file.rlike(rf"(^|/){re.escape(day)}-[^/]*$")
 
 
 def incremental_day_load(
@@ -47,26 +50,22 @@ def incremental_day_load(
 ) -> DataFrame:
     """Stage one day's log files and append that day's facts, users and time rows.
 
-    Only files named for ``day`` are read (a prefix filter the scan can push
-    down).  The catalogue side comes from the catalogue records with staging
-    conversions.  A day is refused when it was loaded before.  Returns
-    (table_name, rows_appended).
+    Only files named for ``day`` are read, and parsed once.  Bad lines go to the
+    quarantine.  The catalogue side comes from the catalogue records with staging
+    conversions.  A day that stopped half way resumes after its last committed
+    step; one that was loaded whole is refused.  Returns (table_name, rows_appended).
     """
     step = f"day:{day}"
-    if wh.commits().where(F.col("step").startswith(step)).limit(1).count() > 0:
+    if all(wh.is_committed(step, f"{step}:{table}") for table in DAY_TABLES):
         raise AlreadyLoaded(f"events of {day} are already loaded")
     paths = fmaps.resolve_paths(field_maps, "events_v3")
-    lines = log_lines.where(F.col("log_file").startswith(day_prefix(day)))
-    staged = staging.stage_events(lines, paths)
-    run_id = uuid.uuid4().hex
-    counts = []
-    r = wh.run_step(
-        run_id,
-        f"{step}:staging_events",
-        lambda: {"staging_events": staging.valid_rows(staged, STAGING_EVENTS)},
-    )
-    counts.append(("staging_events", r.rows))
-    day_rows = staging.valid_rows(staged, STAGING_EVENTS)
+    lines = log_lines.where(named_for_day(F.col("log_file"), day))
+    staged = staging.stage_events(lines, paths).select("log_file", "line_no", "rec_no", *STAGING_EVENTS.names, "__fault")
+    records = wh.scratch(staged, "day")
+    day_rows = staging.valid_rows(records, STAGING_EVENTS)
+    rejects = staging.event_rejects(records).select(F.lit("staging_events").alias("target"), "*")
+    r = wh.run_step(step, f"{step}:staging_events", lambda: {"staging_events": day_rows, QUARANTINE: rejects})
+    counts = [("staging_events", r.rows)]
     cat = staged_catalogue(catalogue)
     builders = {
         "songplays": lambda: star.build_songplays(day_rows, cat, next_identity(wh.table("songplays"), "songplay_id")),
@@ -74,7 +73,7 @@ def incremental_day_load(
         "time": lambda: star.build_time(day_rows),
     }
     for table, build in builders.items():
-        r = wh.run_step(run_id, f"{step}:{table}", lambda b=build, t=table: {t: b()})
+        r = wh.run_step(step, f"{step}:{table}", lambda b=build, t=table: {t: b()})
         counts.append((table, r.rows))
     return wh.spark.createDataFrame(counts, "table_name string, rows_appended bigint")
 

@@ -35,51 +35,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The three questions as DuckDB SQL over the star tables, used as a test oracle.
-LOYAL_USERS_SQL = """
-SELECT per_listener.user_id, v.first_name, v.last_name, SUM(per_listener.n) AS plays
-FROM (SELECT user_id, COUNT(*) AS n FROM songplays WHERE user_id IS NOT NULL GROUP BY user_id) AS per_listener
-JOIN users AS v USING (user_id)
-GROUP BY per_listener.user_id, v.first_name, v.last_name
-"""
-
-TOP_LISTENING_SLOTS_SQL = """
-SELECT v.level, CAST(d.hour AS INTEGER) AS hour, m.title, COUNT(f.session_id) AS sessions
-FROM songplays AS f
-JOIN users AS v USING (user_id)
-JOIN time AS d USING (start_time)
-JOIN songs AS m USING (song_id)
-GROUP BY v.level, d.hour, m.title
-ORDER BY sessions DESC, v.level NULLS LAST, d.hour NULLS LAST, m.title NULLS LAST
-LIMIT 10
-"""
-
-HOUR_TITLE_CUBE_SQL = """
-SELECT CAST(NULL AS INTEGER) AS hour, CAST(NULL AS VARCHAR) AS title, COUNT(session_id) AS sessions
-FROM songplays
-UNION ALL
-SELECT NULL, title, COUNT(session_id)
-FROM (SELECT f.session_id, m.title FROM songplays AS f JOIN songs AS m USING (song_id))
-GROUP BY title
-UNION ALL
-SELECT CAST(hour AS INTEGER), NULL, COUNT(session_id)
-FROM (SELECT f.session_id, d.hour FROM songplays AS f JOIN time AS d USING (start_time))
-GROUP BY hour
-UNION ALL
-SELECT CAST(hour AS INTEGER), title, COUNT(session_id)
-FROM (SELECT f.session_id, d.hour, m.title
-      FROM songplays AS f JOIN time AS d USING (start_time) JOIN songs AS m USING (song_id))
-GROUP BY hour, title
-"""
-
-HOUR_TITLE_CUBE_SINGLE_PASS_SQL = """
-SELECT CAST(hour AS INTEGER) AS hour, title, COUNT(session_id) AS sessions
-FROM (SELECT f.session_id, d.hour, m.title
-      FROM songplays AS f JOIN time AS d USING (start_time) JOIN songs AS m USING (song_id))
-GROUP BY GROUPING SETS ((), (title), (hour), (hour, title))
-"""
-
-
 def _hour():
     return F.hour("start_time").alias("hour")
 

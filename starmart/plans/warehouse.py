@@ -53,6 +53,9 @@ class StepResult:
     skipped: bool
 
 
+GENERATIONS, GENERATION_SCHEMA = "_generations", "number int, folder string"
+
+
 class Warehouse:
     """Star-schema warehouse rooted at a shared folder.
 
@@ -63,7 +66,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.base = root.rstrip("/")
+        self.root = self._current_root()
         self.db = "starmart_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         if buckets is None:
             buckets = int(spark.conf.get(BUCKETS_CONF, spark.conf.get("spark.sql.shuffle.partitions")))
@@ -71,6 +75,19 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}'")
         self._create_tables(if_not_exists=True)
 
+    def _generation(self) -> tuple[int, str | None]:
+        """Number and folder of the latest reset, or (0, None) before the first."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{GENERATIONS}")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return 0, None
+        stored = self.spark.read.schema(GENERATION_SCHEMA).parquet(f"{self.base}/{GENERATIONS}")
+        latest = stored.orderBy(F.desc("number"), "folder").first()
+        return (latest["number"], latest["folder"]) if latest else (0, None)
+
+    def _current_root(self) -> str:
+        folder = self._generation()[1]
+        return f"{self.base}/{folder}" if folder else self.base
+
     # ------------------------------------------------------------------ DDL
 
     def _ddl(self, spec: TableSpec, if_not_exists: bool) -> str:
@@ -114,14 +131,18 @@ class Warehouse:
     def reset(self) -> None:
         """Drop the seven tables and create them empty again.
 
-        Old partitions become unreachable: the commit log is emptied by
-        moving to a new log generation, so nothing on disk is deleted.
+        Tables move to a new generation folder, whose name is stored below the
+        warehouse root, so every later session opens the emptied warehouse.
+        Nothing on disk is deleted.
         """
         for spec in ALL_TABLES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(QUARANTINE)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(COMMITS)}")
-        self.root = f"{self.root}/gen-{uuid.uuid4().hex[:8]}"
+        number, name = self._generation()[0] + 1, f"gen-{uuid.uuid4().hex[:8]}"
+        entry = self.spark.createDataFrame([(number, name)], GENERATION_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.base}/{GENERATIONS}")
+        self.root = f"{self.base}/{name}"
         self.db = "starmart_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}'")
         self._create_tables(if_not_exists=False)
@@ -216,7 +237,8 @@ class Warehouse:
             [(run_id, step, t, load_id, n) for t, n in written.items()],
             "run_id string, step string, table_name string, load_id string, rows bigint",
         ).withColumn("committed_at", F.current_timestamp())
-        log.write.insertInto(self.name(COMMITS))
+        # One file, so that a step's tables become visible together.
+        log.coalesce(1).write.insertInto(self.name(COMMITS))
         # The step's main table is its first output; the quarantine is secondary.
         main = next(iter(written.values()), 0)
         return StepResult(step, main, False)

@@ -18,8 +18,6 @@ from starmart.functions.jsonframe import explode_records, frame_records
 from starmart.schemas import STAGING_SONGS
 from starmart.session import ensure_checkpoint_dir
 
-MAX_DEPTH = 8
-
 
 def json_type(v) -> F.Column:
     """JSON type name of a variant value: string, number, boolean, null, object or array."""
@@ -66,7 +64,7 @@ def key_occurrences(objects: DataFrame) -> DataFrame:
     level = objects.select("source", F.monotonically_increasing_id().alias("oid"), F.lit("").alias("path"), F.col("v").alias("value"))
     level = level.checkpoint()
     levels = []
-    for _ in range(MAX_DEPTH):
+    while True:
         level = _children(level).checkpoint()
         levels.append(level)
         nested = level.where(json_type(F.col("value")) == "object")

@@ -101,14 +101,19 @@ def stage_events(log_lines: DataFrame, paths: list[str]) -> DataFrame:
 
 
 def event_rejects(staged: DataFrame) -> DataFrame:
-    """One row per bad non-blank line with its first fault (malformed, then by record).
+    """One row per bad non-blank line with its first fault.
+
+    Malformed text comes first, then the first faulty column in staging order
+    over all records of the line.
 
     Only faulty records are shuffled, grouped by their line.
     """
+    order = F.array(*[F.lit(c) for c in STAGING_EVENTS.names])
+    place = F.coalesce(F.array_position(order, F.col("__fault.column_name")), F.lit(0)).alias("place")
     return (
         staged.where(F.col("__fault").isNotNull())
         .groupBy("log_file", "line_no")
-        .agg(F.min_by("__fault", "rec_no").alias("f"))
+        .agg(F.min_by("__fault", F.struct(place, F.col("rec_no"))).alias("f"))
         .select(
             F.col("log_file").alias("source"),
             F.col("line_no").cast("string").alias("location"),

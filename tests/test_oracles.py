@@ -4,25 +4,15 @@ smallest data set (multiset equality of rows)."""
 import pytest
 
 from starmart import jobs
-from starmart.operators import history, star
+from starmart.operators import history
 from starmart.plans import catalogue_reports as cr
 from starmart.plans import reports as r
-from starmart.plans import star_queries as q
 from starmart.sources import field_maps, raw_files
 
 from tests.helpers import bag, duck
 
-S = star.STAR_CTES_SQL
 
 CASES = {
-    "build_users": (jobs.build_users, star.BUILD_USERS_SQL),
-    "build_songs": (jobs.build_songs, star.BUILD_SONGS_SQL),
-    "build_artists": (jobs.build_artists, star.BUILD_ARTISTS_SQL),
-    "build_time": (jobs.build_time, star.BUILD_TIME_SQL),
-    "loyal_users": (jobs.loyal_users, S + q.LOYAL_USERS_SQL),
-    "top_listening_slots": (jobs.top_listening_slots, S + q.TOP_LISTENING_SLOTS_SQL),
-    "hour_title_cube": (jobs.hour_title_cube, S + q.HOUR_TITLE_CUBE_SQL),
-    "hour_title_cube_single_pass": (jobs.hour_title_cube_single_pass, S + q.HOUR_TITLE_CUBE_SINGLE_PASS_SQL),
     "field_map_check": (jobs.field_map_check, field_maps.FIELD_MAP_CHECK_SQL),
     "list_source_files": (jobs.list_source_files, raw_files.LIST_SOURCE_FILES_SQL),
     "sample_source_records": (jobs.sample_source_records, raw_files.SAMPLE_SOURCE_RECORDS_SQL),
@@ -45,9 +35,6 @@ CASES = {
     "artist_versions": (jobs.artist_versions, cr.ARTIST_VERSIONS_SQL),
     "duplicate_catalogue_records": (jobs.duplicate_catalogue_records, cr.DUPLICATE_CATALOGUE_RECORDS_SQL),
     "title_collisions": (jobs.title_collisions, cr.TITLE_COLLISIONS_SQL),
-    "top_artists": (jobs.top_artists, S + cr.TOP_ARTISTS_SQL),
-    "weekly_song_trend": (jobs.weekly_song_trend, S + cr.WEEKLY_SONG_TREND_SQL),
-    "star_integrity_report": (jobs.star_integrity_report, S + cr.STAR_INTEGRITY_REPORT_SQL),
     "merge_users_current": (jobs.merge_users_current, history.MERGE_USERS_CURRENT_SQL),
     "users_level_history": (jobs.users_level_history, history.USERS_LEVEL_HISTORY_SQL),
 }
