@@ -2,8 +2,8 @@
 
 Lines are normalised (lower case, letters and digits only, single blanks) and
 hashed, so exact copies are one class from the start.  Every class has a
-SimHash fingerprint of its distinct words, summed up two counters to a long while
-the words stream by; a word that fills a line so counts no more than others.  Fingerprints of at most ``MAX_BITS`` differing bits agree in
+SimHash fingerprint of its words, summed up two counters to a long while the
+words stream by.  Fingerprints of at most ``MAX_BITS`` differing bits agree in
 two of five blocks, and are joined on each choice of two.  Candidates then
 need an edit similarity of ``similarity``.  Of each connected group the first
 occurrence stays, by document id and line number.
@@ -52,7 +52,7 @@ def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc, line_no, class, length, fp)`` of every line with a letter or digit."""
     plain = _lines(docs, id_col, text_col).select("doc", "line_no", normalised(F.col("line")).alias("plain")).where("plain <> ''")
     word_hash = plain.select(
-        "doc", "line_no", F.xxhash64("plain").alias("class"), F.length("plain").alias("length"), F.explode(F.array_distinct(F.split("plain", " "))).alias("word")
+        "doc", "line_no", F.xxhash64("plain").alias("class"), F.length("plain").alias("length"), F.explode(F.split("plain", " ")).alias("word")
     ).select("doc", "line_no", "class", "length", F.xxhash64("word").alias("h"))
     sums = [
         F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(TWO_COUNTERS))).alias(f"ones_{i}") for i in range(32)
