@@ -5,9 +5,14 @@ hashed, so exact copies are one class from the start.  Every class has a
 SimHash fingerprint of its words, summed up two counters to a long while the
 words stream by.  Fingerprints of at most ``MAX_BITS`` differing bits agree in
 two of five blocks, and are joined on each choice of two.  Candidates then
-need an edit similarity of ``similarity``.  Of each connected group the first
+need an edit similarity of ``similarity``, counted in words.  Of each connected group the first
 occurrence stays, by document id and line number.
 
+Lines that share blocks are first compared with one of them, the centre, at up
+to twice ``MAX_BITS`` bits: two lines close to a third are no further apart.
+Only lines that this leaves in different groups are then compared with each
+other, so the work does not grow with the square of a group of near copies.
+
 Defined cases: a null text stays null; a line without letters or digits is
 never a copy; a text may lose all its lines and is then empty; rows that
 repeat a ``doc_id`` are read as one document; other columns are kept as they are.
@@ -49,56 +54,99 @@ def _fingerprint(ones: list[Column], count: Column) -> Column:
 
 
 def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, line_no, class, length, fp)`` of every line with a letter or digit."""
-    plain = _lines(docs, id_col, text_col).select("doc", "line_no", normalised(F.col("line")).alias("plain")).where("plain <> ''")
-    word_hash = plain.select(
-        "doc", "line_no", F.xxhash64("plain").alias("class"), F.length("plain").alias("length"), F.explode(F.split("plain", " ")).alias("word")
-    ).select("doc", "line_no", "class", "length", F.xxhash64("word").alias("h"))
-    sums = [
-        F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(TWO_COUNTERS))).alias(f"ones_{i}") for i in range(32)
-    ]
-    counted = word_hash.groupBy("doc", "line_no", "class", "length").agg(F.count("*").alias("n"), *sums)
-    return counted.select("doc", "line_no", "class", "length", _fingerprint([F.col(f"ones_{i}") for i in range(32)], F.col("n")).alias("fp"))
-
-
-def _close_fingerprints(classes: DataFrame) -> DataFrame:
-    """``(a, b)``, a < b: distinct fingerprints that differ in at most ``MAX_BITS`` bits."""
+    """``(doc, line_no, class, length, fp)`` of every line that has a word; ``length`` counts words."""
+    plain = _lines(docs, id_col, text_col).select("doc", "line_no", normalised(F.col("line")).alias("plain"))
+    words = plain.select("doc", "line_no", F.xxhash64("plain").alias("class"), F.posexplode(F.split("plain", " ")).alias("place", "word"))
+    hashes = words.where("word <> ''").select("doc", "line_no", "class", "place", F.xxhash64("word").alias("h"))
+    sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(TWO_COUNTERS))).alias(f"ones_{i}") for i in range(32)]
+    counted = hashes.groupBy("doc", "line_no", "class").agg(F.count("*").alias("n"), (F.max("place") + 1).alias("length"), *sums)
+    ones = [F.col(f"ones_{i}") for i in range(32)]
+    return counted.select("doc", "line_no", "class", "length", _fingerprint(ones, F.col("n")).alias("fp"))
+
+
+def _word_codes(line: Column) -> Column:
+    """The line with one character for each word, the same for equal words."""
+    words = F.split(normalised(line), " ")
+    codes = F.transform(words, lambda w: F.lpad(F.hex(F.lit(0x100) + F.pmod(F.xxhash64(w), F.lit(0xD600))), 4, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
+def _allowed(similarity: float, a: str, b: str) -> Column:
+    """Largest edit distance of two lines of these lengths."""
+    return F.floor((1 - similarity) * F.greatest(a, b) + F.lit(1e-9)).cast("int")
+
+
+def _shared_blocks(classes: DataFrame, tables: RunTables) -> DataFrame:
+    """``(choice, key, class, fp, length)`` of lines that share two blocks with another line.
+
+    ``centre``, ``centre_fp`` and ``centre_length`` describe the smallest class with the same blocks.
+    """
     edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
     blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
     masks = [sum(pair) for pair in combinations(blocks, BLOCKS - MAX_BITS)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = classes.select("fp").distinct().select(
-        "fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in signed])).alias("choice", "key")
+    keys = classes.select(
+        "class", "fp", "length", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in signed])).alias("choice", "key")
     )
-    a, b = keys.alias("a"), keys.alias("b")
-    return a.join(
-        b,
-        (F.col("a.choice") == F.col("b.choice"))
-        & (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.fp") < F.col("b.fp"))
-        & (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= MAX_BITS),
-    ).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
+    first = keys.groupBy("choice", "key").agg(F.min("class").alias("centre"), F.max("class").alias("last"))
+    centres = tables.keep(first.where("centre < last").drop("last"), "centres")
+    of_centre = classes.select(F.col("class").alias("centre"), F.col("fp").alias("centre_fp"), F.col("length").alias("centre_length"))
+    shared = keys.join(replicate_if_small(centres), ["choice", "key"])
+    return tables.keep(shared.join(of_centre, "centre"), "shared-blocks")
 
 
-def _allowed(similarity: float, a: str, b: str) -> Column:
-    """Largest edit distance of two lines of these lengths."""
-    return F.floor((1 - similarity) * F.greatest(a, b) + F.lit(1e-9)).cast("int")
+def _may_match(similarity: float, bits: int, fp_a: str, fp_b: str, length_a: str, length_b: str) -> Column:
+    fits = F.abs(F.col(length_a) - F.col(length_b)) <= _allowed(similarity, length_a, length_b)
+    return (F.bit_count(F.col(fp_a).bitwiseXOR(F.col(fp_b))) <= bits) & fits
+
 
+def _pairs_with_centres(shared: DataFrame, similarity: float) -> DataFrame:
+    """Candidates ``(u, v)``: each line with the centres of its blocks."""
+    fitting = _may_match(similarity, 2 * MAX_BITS, "fp", "centre_fp", "length", "centre_length")
+    return shared.where((F.col("class") != F.col("centre")) & fitting).select(F.col("class").alias("u"), F.col("centre").alias("v")).distinct()
 
-def _candidates(classes: DataFrame, similarity: float, tables: RunTables) -> DataFrame:
-    """Pairs ``(u, v)`` of line classes with equal or close fingerprints and fitting lengths."""
-    close = tables.keep(_close_fingerprints(classes), "close")
-    left = classes.select(F.col("fp").alias("a"), F.col("class").alias("u"), F.col("length").alias("m"))
-    right = classes.select(F.col("fp").alias("b"), F.col("class").alias("v"), F.col("length").alias("n"))
-    fits = F.abs(F.col("m") - F.col("n")) <= _allowed(similarity, "m", "n")
-    equal = left.join(right, (F.col("a") == F.col("b")) & (F.col("u") < F.col("v")) & fits).select("u", "v")
-    return equal.unionAll(close.join(left, "a").join(right, "b").where(fits).select("u", "v"))
 
+def _pairs_across_groups(shared: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Candidates ``(u, v)`` that share blocks but are not in one group yet.
 
-def _similar_enough(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose edit distance is within ``1 - similarity`` of the longer line."""
-    both = pairs.join(texts.select(F.col("class").alias("u"), F.col("plain").alias("a")), "u").join(
-        texts.select(F.col("class").alias("v"), F.col("plain").alias("b")), "v"
+    One of the two is always outside the group of the centre, so a large group
+    of near copies is met only by the few lines that it has not taken in.
+    """
+    of_line = groups.select(F.col("node").alias("class"), F.col("component").alias("group"))
+    of_centre = groups.select(F.col("node").alias("centre"), F.col("component").alias("centre_group"))
+    grouped = (
+        shared.join(of_line, "class", "left")
+        .join(of_centre, "centre", "left")
+        .select(
+            "choice",
+            "key",
+            "class",
+            "fp",
+            "length",
+            F.coalesce("group", "class").alias("group"),
+            F.coalesce("centre_group", "centre").alias("centre_group"),
+        )
+    )
+    outside = grouped.where(F.col("group") != F.col("centre_group")).select(
+        "choice", "key", *[F.col(c).alias(f"{c}_a") for c in ("class", "fp", "length", "group")]
+    )
+    met = outside.join(grouped, ["choice", "key"]).where(
+        (F.col("group_a") != F.col("group")) & _may_match(similarity, MAX_BITS, "fp_a", "fp", "length_a", "length")
+    )
+    return met.select(F.least("class_a", "class").alias("u"), F.greatest("class_a", "class").alias("v")).distinct()
+
+
+def _similar_enough(
+    pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float, id_col: str, text_col: str, tables: RunTables
+) -> DataFrame:
+    """Pairs whose edit distance in words is within ``1 - similarity`` of the longer line."""
+    asked = pairs.select(F.col("u").alias("class")).unionAll(pairs.select(F.col("v").alias("class"))).distinct()
+    places = tables.keep(classes.join(asked, "class").select("class", "first.doc", "first.line_no"), "asked")
+    sources = docs.join(replicate_if_small(places.select(F.col("doc").alias(id_col)).distinct()), id_col, "left_semi")
+    lines = _lines(sources, id_col, text_col).join(replicate_if_small(places), ["doc", "line_no"])
+    texts = tables.keep(lines.select("class", _word_codes(F.col("line")).alias("codes")).dropDuplicates(["class"]), "texts")
+    both = pairs.join(texts.select(F.col("class").alias("u"), F.col("codes").alias("a")), "u").join(
+        texts.select(F.col("class").alias("v"), F.col("codes").alias("b")), "v"
     )
     sized = both.withColumns({"m": F.length("a"), "n": F.length("b")}).withColumn("allowed", _allowed(similarity, "m", "n"))
     return sized.where(F.expr("levenshtein(a, b, allowed)") >= 0).select("u", "v")
@@ -113,13 +161,17 @@ def drop_repeated_lines(
     classes = tables.keep(
         lines.groupBy("class").agg(F.min("fp").alias("fp"), F.min("length").alias("length"), F.min(F.struct("doc", "line_no")).alias("first")), "classes"
     )
-    pairs = tables.keep(_candidates(classes, similarity, tables), "candidates")
-    asked = pairs.select(F.col("u").alias("class")).unionAll(pairs.select(F.col("v").alias("class"))).distinct()
-    asked = tables.keep(classes.join(asked, "class").select("class", "first.doc", "first.line_no"), "asked")
-    sources = docs.join(replicate_if_small(asked.select(F.col("doc").alias(id_col)).distinct()), id_col, "left_semi")
-    texts = _lines(sources, id_col, text_col).join(asked, ["doc", "line_no"]).select("class", normalised(F.col("line")).alias("plain"))
-    links = _similar_enough(pairs, tables.keep(texts, "texts"), similarity)
+    shared = _shared_blocks(classes, tables)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        stored = tables.keep(pairs, "candidates")
+        return tables.keep(_similar_enough(stored, classes, docs, similarity, id_col, text_col, tables), "links")
+
+    links = verified(_pairs_with_centres(shared, similarity))
     groups = connected_components(links, tables)
+    rest = verified(_pairs_across_groups(shared, groups, similarity))
+    if not rest.isEmpty():
+        groups = connected_components(links.unionAll(rest), tables)
     kept = (
         classes.join(groups, F.col("class") == F.col("node"), "left")
         .groupBy(F.coalesce("component", "class").alias("component"))

@@ -98,3 +98,16 @@ def test_empty_tables(spark):
     assert simhash.simhash_groups(docs).count() == 0
     assert substring_dedup.cut_repeated_strings(docs).count() == 0
     assert line_dedup.drop_repeated_lines(docs).count() == 0
+
+
+def test_near_copies_of_a_line_leave_the_first(spark):
+    rng = random.Random(5)
+    line = [w + str(i) for i, w in enumerate(sentence(rng, 120).split())]  # made-up words, all different
+    copies = [" ".join([*line[:k], "changed", *line[k + 1 :]]) for k in range(0, 120, 4)]
+    other = " ".join(reversed(line))  # the same fingerprint, but another order
+    docs = table(spark, [" ".join(line), *copies, other, "Two  words!", "two words", "...", "...", None, ""])
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    n = len(copies)
+    assert left[0] == " ".join(line) and left[n + 1] == other
+    assert sum(left[i] == "" for i in range(1, n + 1)) >= 0.9 * n
+    assert [left[n + i] for i in range(2, 8)] == ["Two  words!", "", "...", "...", None, ""]
