@@ -4,7 +4,7 @@ Lines are normalised (lower case, letters and digits only, single blanks) and
 hashed, so exact copies are one class from the start.  Every class has a
 SimHash fingerprint of its words, summed up two counters to a long while the
 words stream by.  Fingerprints of at most ``MAX_BITS`` differing bits agree in
-two of five blocks, and are joined on each choice of two.  Candidates then
+three of six blocks, and are joined on each choice of three.  Candidates then
 need an edit similarity of ``similarity``, counted in words.  Of each connected group the first
 occurrence stays, by document id and line number.
 
@@ -30,7 +30,7 @@ from starmart.llm.components import connected_components
 from starmart.llm.storage import RunTables
 from starmart.operators.skew import replicate_if_small
 
-MAX_BITS, BLOCKS = 3, 5
+MAX_BITS, BLOCKS = 3, 6
 TWO_COUNTERS = 0x0000000100000001
 
 
@@ -77,7 +77,7 @@ def _allowed(similarity: float, a: str, b: str) -> Column:
 
 
 def _shared_blocks(classes: DataFrame, tables: RunTables) -> DataFrame:
-    """``(choice, key, class, fp, length)`` of lines that share two blocks with another line.
+    """``(choice, key, class, fp, length)`` of lines that share three blocks with another line.
 
     ``centre``, ``centre_fp`` and ``centre_length`` describe the smallest class with the same blocks.
     """
