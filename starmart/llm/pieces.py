@@ -7,7 +7,7 @@ merge's place says so.  A model trained on such text sees the same word cut in
 several ways, and a rerun or a retried task cuts it in exactly the same way.
 
 Merges never reach across the start of a word, so words are encoded one by one
-and remembered, up to a fixed number.  Decoding restores every text exactly:
+and remembered while they keep coming, up to a fixed number.  Decoding restores every text exactly:
 characters without a piece, line ends and the word mark itself among them,
 are written as bytes.
 
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 MARK = "▁"
 ALL_BITS = (1 << 64) - 1
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 
 
 class _Words(dict):
@@ -38,12 +38,20 @@ class _Words(dict):
 
     def __init__(self, encoder: "PieceEncoder", variant: int):
         self._encoder, self._seed = encoder, encoder.seed * encoder.variants + variant
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._encoder.merge(word, xxhash.xxh64_intdigest(word.encode(), self._seed)), np.int32).tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            ids = np.array(self._encoder.merge(word, xxhash.xxh64_intdigest(word.encode(), self._seed)), np.int32).tobytes()
         self[word] = ids
         return ids
 
+    def forget_unused(self) -> None:
+        """Drop the words not asked for since the last call."""
+        self._older = dict(self)
+        self.clear()
+
 
 class PieceEncoder:
     """Vocabulary of a model and its merge rules, ready to send to every task."""
@@ -113,7 +121,7 @@ class PieceEncoder:
         self._words = self._words or [_Words(self, v) for v in range(self.variants)]
         words = self._words[xxhash.xxh32_intdigest(key, self.seed) % self.variants]
         if len(words) > REMEMBERED_WORDS:
-            words.clear()
+            words.forget_unused()
         # The mark stands for a blank; a mark in the text itself must come back as one.
         pieces = []
         for i, stretch in enumerate((" " + text).split(MARK)):
