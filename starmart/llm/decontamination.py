@@ -68,7 +68,9 @@ def _ranked_terms(index: PhraseIndex) -> DataFrame:
 def _aligned_places(index: PhraseIndex, window: int) -> DataFrame:
     """``(doc, item, shift)`` where the rarest terms of some window all stand as in the item.
 
-    ``shift`` is the place in the document of the item's first word.
+    ``shift`` is the place in the document of the item's first word.  A repeated
+    document has each posting several times, so more postings than terms may be
+    found; ``phrase_matches`` looks at every word of the places again.
     """
     span = F.least(F.lit(window), F.col("length"))
     starts = F.sequence(F.greatest(F.lit(0), F.col("q") - span + 1), F.least(F.col("q"), F.col("length") - span))
@@ -86,7 +88,7 @@ def _aligned_places(index: PhraseIndex, window: int) -> DataFrame:
         found.select("doc", "item", (F.col("pos") - F.col("q")).alias("shift"), "length", F.explode("starts").alias("start"))
         .groupBy("doc", "item", "shift", "start", "length")
         .count()
-        .where(F.col("count") == F.least(F.lit(RAREST), F.lit(window), F.col("length")))
+        .where(F.col("count") >= F.least(F.lit(RAREST), F.lit(window), F.col("length")))
         .select("doc", "item", "shift")
         .distinct()
     )

@@ -47,6 +47,14 @@ def test_benchmark_phrases(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [3, 5]
 
 
+def test_every_copy_of_a_leaking_document_is_found(spark):
+    leak, part = ITEMS[0][1], "the cat sat on the mat near an old blue door again"
+    docs = spark.createDataFrame([(1, leak), (1, leak), (2, part), (2, part), (3, leak)], "doc_id long, text string")
+    report = decontamination.contamination_report(docs, spark.createDataFrame(ITEMS[:1], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["n_hit"]) for r in report.collect()) == [(1, 12), (1, 12), (2, 0), (2, 0), (3, 12)]
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(docs, report).collect()] == [2, 2]
+
+
 def test_rare_words_near_each_other(spark):
     docs = spark.createDataFrame(
         [(1, "alpha then gamma then beta"), (2, "alpha " + "then " * 40 + "beta gamma"), (3, "beta alpha")], "doc_id long, text string"
