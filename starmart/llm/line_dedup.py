@@ -1,15 +1,17 @@
 """Fuzzy removal of repeated lines across a corpus.
 
 Lines are normalised (lower case, letters and digits only, single blanks) and
-hashed, so exact copies are one class from the start.  Every class has a
-SimHash fingerprint of its words, summed up two counters to a long while the
-words stream by.  Fingerprints of at most ``MAX_BITS`` differing bits agree in
-three of six blocks, and are joined on each choice of three.  Candidates then
-need an edit similarity of ``similarity``, counted in words.  Of each connected group the first
-occurrence stays, by document id and line number.
-
-Lines that share blocks are first compared with one of them, the centre, at up
-to twice ``MAX_BITS`` bits: two lines close to a third are no further apart.
+hashed, so exact copies are one class from the start.  Two lines are near copies
+when their edit similarity, counted in words, is at least ``similarity``.  Of
+each connected group the first occurrence stays, by document id and line number.
+
+Candidates come from an exact prefix filter.  An edited word changes at most two
+of a line's pairs of neighbouring words, so of two near copies with at most ``d``
+edits, each has at most ``2 d`` word pairs that the other lacks.  With all word
+pairs in one fixed order, the first they share is among the first ``2 d + 1`` of
+both lines.  Long word pairs come first, because few lines share them.
+
+Lines that share a word pair are first compared with one of them, the centre.
 Only lines that this leaves in different groups are then compared with each
 other, so the work does not grow with the square of a group of near copies.
 
@@ -20,9 +22,6 @@ repeat a ``doc_id`` are read as one document; other columns are kept as they are
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +29,8 @@ from starmart.llm.components import connected_components
 from starmart.llm.storage import RunTables
 from starmart.operators.skew import replicate_if_small
 
-MAX_BITS, BLOCKS = 3, 6
-TWO_COUNTERS = 0x0000000100000001
+LEAST_SIMILARITY = 0.75
+"""Below this, near copies need not share any two neighbouring words."""
 
 
 def normalised(line: Column) -> Column:
@@ -42,26 +41,26 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
 
 
-def _fingerprint(ones: list[Column], count: Column) -> Column:
-    """Bits set in over half of ``count`` hashes; ``ones[i]`` counts bit i low and bit i + 32 high."""
-    bits = []
-    for i, pair in enumerate(ones):
-        low, high = pair.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(pair, 32)
-        bits.append(F.when(2 * low > count, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-        top = (1 << (i + 32)) - ((1 << 64) if i == 31 else 0)
-        bits.append(F.when(2 * high > count, F.lit(top)).otherwise(F.lit(0)).cast("long"))
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+def _in_order(a: Column, b: Column) -> Column:
+    """Number of a word pair: the longer the pair the smaller, and a hash among equally long ones."""
+    shortness = 63 - F.least(F.octet_length(a) + F.octet_length(b), F.lit(63))
+    return F.shiftleft(shortness.cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
+
 
+def line_table(docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
+    """``(doc, line_no, class, length, keys)`` of every line that has a word.
 
-def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, line_no, class, length, fp)`` of every line that has a word; ``length`` counts words."""
-    plain = _lines(docs, id_col, text_col).select("doc", "line_no", normalised(F.col("line")).alias("plain"))
-    words = plain.select("doc", "line_no", F.xxhash64("plain").alias("class"), F.posexplode(F.split("plain", " ")).alias("place", "word"))
-    hashes = words.where("word <> ''").select("doc", "line_no", "class", "place", F.xxhash64("word").alias("h"))
-    sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(TWO_COUNTERS))).alias(f"ones_{i}") for i in range(32)]
-    counted = hashes.groupBy("doc", "line_no", "class").agg(F.count("*").alias("n"), (F.max("place") + 1).alias("length"), *sums)
-    ones = [F.col(f"ones_{i}") for i in range(32)]
-    return counted.select("doc", "line_no", "class", "length", _fingerprint(ones, F.col("n")).alias("fp"))
+    ``length`` counts words; near copies have one of their ``keys`` in common.
+    """
+    plain = _lines(docs, id_col, text_col).select("doc", "line_no", normalised(F.col("line")).alias("plain")).where("plain <> ''")
+    words = plain.select("doc", "line_no", F.xxhash64("plain").alias("class"), F.split("plain", " ").alias("words"))
+    length = F.size("words")
+    pairs = F.zip_with(F.slice("words", 1, length - 1), F.slice("words", 2, length - 1), _in_order)
+    # A longer near copy may allow one edit more than the line's own length does.
+    edits = F.floor((1 - similarity) * (length + 1) + F.lit(1e-9)).cast("int")
+    first = F.slice(F.sort_array(F.array_distinct(pairs)), 1, 2 * edits + 1)
+    keys = F.when(edits > 0, first).otherwise(F.array().cast("array<bigint>"))
+    return words.select("doc", "line_no", "class", length.alias("length"), keys.alias("keys"))
 
 
 def _word_codes(line: Column) -> Column:
@@ -76,41 +75,35 @@ def _allowed(similarity: float, a: str, b: str) -> Column:
     return F.floor((1 - similarity) * F.greatest(a, b) + F.lit(1e-9)).cast("int")
 
 
-def _shared_blocks(classes: DataFrame, tables: RunTables) -> DataFrame:
-    """``(choice, key, class, fp, length)`` of lines that share three blocks with another line.
+def _shared_keys(lines: DataFrame, classes: DataFrame, tables: RunTables) -> DataFrame:
+    """``(key, class, length, centre, centre_length)`` of lines that share a key with another line.
 
-    ``centre``, ``centre_fp`` and ``centre_length`` describe the smallest class with the same blocks.
+    The centre is the smallest class with the same key.
     """
-    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    masks = [sum(pair) for pair in combinations(blocks, BLOCKS - MAX_BITS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = classes.select(
-        "class", "fp", "length", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in signed])).alias("choice", "key")
-    )
-    first = keys.groupBy("choice", "key").agg(F.min("class").alias("centre"), F.max("class").alias("last"))
+    keys = lines.select("class", "length", F.explode("keys").alias("key"))
+    first = keys.groupBy("key").agg(F.min("class").alias("centre"), F.max("class").alias("last"))
     centres = tables.keep(first.where("centre < last").drop("last"), "centres")
-    of_centre = classes.select(F.col("class").alias("centre"), F.col("fp").alias("centre_fp"), F.col("length").alias("centre_length"))
-    shared = keys.join(replicate_if_small(centres), ["choice", "key"])
-    return tables.keep(shared.join(of_centre, "centre"), "shared-blocks")
+    of_centre = classes.select(F.col("class").alias("centre"), F.col("length").alias("centre_length"))
+    shared = keys.join(replicate_if_small(centres), "key").distinct()
+    return tables.keep(shared.join(of_centre, "centre"), "shared-keys")
 
 
-def _may_match(similarity: float, bits: int, fp_a: str, fp_b: str, length_a: str, length_b: str) -> Column:
-    fits = F.abs(F.col(length_a) - F.col(length_b)) <= _allowed(similarity, length_a, length_b)
-    return (F.bit_count(F.col(fp_a).bitwiseXOR(F.col(fp_b))) <= bits) & fits
+def _may_match(similarity: float, length_a: str, length_b: str) -> Column:
+    return F.abs(F.col(length_a) - F.col(length_b)) <= _allowed(similarity, length_a, length_b)
 
 
 def _pairs_with_centres(shared: DataFrame, similarity: float) -> DataFrame:
-    """Candidates ``(u, v)``: each line with the centres of its blocks."""
-    fitting = _may_match(similarity, 2 * MAX_BITS, "fp", "centre_fp", "length", "centre_length")
+    """Candidates ``(u, v)``: each line with the centres of its keys."""
+    fitting = _may_match(similarity, "length", "centre_length")
     return shared.where((F.col("class") != F.col("centre")) & fitting).select(F.col("class").alias("u"), F.col("centre").alias("v")).distinct()
 
 
 def _pairs_across_groups(shared: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Candidates ``(u, v)`` that share blocks but are not in one group yet.
+    """Candidates ``(u, v)`` that share a key but are not in one group yet.
 
     One of the two is always outside the group of the centre, so a large group
-    of near copies is met only by the few lines that it has not taken in.
+    of near copies is met only by the few lines that it has not taken in.  Pairs
+    with the centre itself have been compared before.
     """
     of_line = groups.select(F.col("node").alias("class"), F.col("component").alias("group"))
     of_centre = groups.select(F.col("node").alias("centre"), F.col("component").alias("centre_group"))
@@ -118,21 +111,12 @@ def _pairs_across_groups(shared: DataFrame, groups: DataFrame, similarity: float
         shared.join(of_line, "class", "left")
         .join(of_centre, "centre", "left")
         .select(
-            "choice",
-            "key",
-            "class",
-            "fp",
-            "length",
-            F.coalesce("group", "class").alias("group"),
-            F.coalesce("centre_group", "centre").alias("centre_group"),
+            "key", "class", "length", "centre", F.coalesce("group", "class").alias("group"), F.coalesce("centre_group", "centre").alias("centre_group")
         )
+        .where(F.col("class") != F.col("centre"))
     )
-    outside = grouped.where(F.col("group") != F.col("centre_group")).select(
-        "choice", "key", *[F.col(c).alias(f"{c}_a") for c in ("class", "fp", "length", "group")]
-    )
-    met = outside.join(grouped, ["choice", "key"]).where(
-        (F.col("group_a") != F.col("group")) & _may_match(similarity, MAX_BITS, "fp_a", "fp", "length_a", "length")
-    )
+    outside = grouped.where(F.col("group") != F.col("centre_group")).select("key", *[F.col(c).alias(f"{c}_a") for c in ("class", "length", "group")])
+    met = outside.join(grouped, "key").where((F.col("group_a") != F.col("group")) & _may_match(similarity, "length_a", "length"))
     return met.select(F.least("class_a", "class").alias("u"), F.greatest("class_a", "class").alias("v")).distinct()
 
 
@@ -156,12 +140,14 @@ def drop_repeated_lines(
     docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with repeated lines cut from the text, plus ``n_lines`` and ``n_removed``."""
+    if similarity < LEAST_SIMILARITY:
+        raise ValueError(f"similarity must be at least {LEAST_SIMILARITY}")
     tables = RunTables(docs.sparkSession, "line-dedup")
-    lines = tables.keep(line_table(docs, id_col, text_col), "lines")
+    lines = tables.keep(line_table(docs, similarity, id_col, text_col), "lines")
     classes = tables.keep(
-        lines.groupBy("class").agg(F.min("fp").alias("fp"), F.min("length").alias("length"), F.min(F.struct("doc", "line_no")).alias("first")), "classes"
+        lines.groupBy("class").agg(F.min("length").alias("length"), F.min(F.struct("doc", "line_no")).alias("first")), "classes"
     )
-    shared = _shared_blocks(classes, tables)
+    shared = _shared_keys(lines, classes, tables)
 
     def verified(pairs: DataFrame) -> DataFrame:
         stored = tables.keep(pairs, "candidates")

@@ -104,10 +104,41 @@ def test_near_copies_of_a_line_leave_the_first(spark):
     rng = random.Random(5)
     line = [w + str(i) for i, w in enumerate(sentence(rng, 120).split())]  # made-up words, all different
     copies = [" ".join([*line[:k], "changed", *line[k + 1 :]]) for k in range(0, 120, 4)]
-    other = " ".join(reversed(line))  # the same fingerprint, but another order
+    other = " ".join(reversed(line))  # the same words, but another order
     docs = table(spark, [" ".join(line), *copies, other, "Two  words!", "two words", "...", "...", None, ""])
     left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
     n = len(copies)
     assert left[0] == " ".join(line) and left[n + 1] == other
-    assert sum(left[i] == "" for i in range(1, n + 1)) >= 0.9 * n
+    assert all(left[i] == "" for i in range(1, n + 1))
     assert [left[n + i] for i in range(2, 8)] == ["Two  words!", "", "...", "...", None, ""]
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_short_lines_equal_all_pairs(spark):
+    rng = random.Random(11)
+    lines = []
+    for n in [4, 5, 9, 10, 14, 20, 27, 35, 50] * 4:
+        line = sentence(rng, n).split()
+        lines.append(line)
+        for changes in (n // 5, n // 5 + 1):
+            copy = list(line)
+            for _ in range(changes):
+                k = rng.randrange(len(copy))
+                copy[k : k + rng.choice([0, 1, 1])] = rng.choice([[], ["changed"], ["changed"]])
+            lines.append(copy)
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if edits(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, [" ".join(x) for x in lines])).collect()}
+    assert {i for i, t in left.items() if t} == set(group)
