@@ -2,12 +2,13 @@
 
 Encoding keeps an agenda of the merges that two neighbouring symbols allow and
 takes the best-scored one first.  With dropout, each merge that comes up is
-skipped when a hash of the seed, the document's variant, the word and the
-merge's place says so.  A model trained on such text sees the same word cut in
-several ways, and a rerun or a retried task cuts it in exactly the same way.
+skipped with a fixed probability, drawn anew at every place of every document.
+A model trained on such text sees the same word cut in many ways.  The draws
+follow from the seed and the document's id, so a rerun or a retried task cuts a
+text in exactly the same way.
 
 Merges never reach across the start of a word, so words are encoded one by one
-and remembered while they keep coming, up to a fixed number.  Decoding restores every text exactly:
+and remembered with the merges they skipped while they keep coming, up to a fixed number.  Decoding restores every text exactly:
 characters without a piece, line ends and the word mark itself among them,
 are written as bytes.
 
@@ -17,9 +18,12 @@ columns stay as they are, and a column named like the result is replaced.
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +33,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARK = "▁"
-ALL_BITS = (1 << 64) - 1
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 400_000
 
 
 class _Words(dict):
-    """Piece ids of words as packed integers, worked out when first asked for."""
+    """By word and skipped merges: how many merges come up, and the piece ids as packed integers."""
 
-    def __init__(self, encoder: "PieceEncoder", variant: int):
-        self._encoder, self._seed = encoder, encoder.seed * encoder.variants + variant
-        self._older: dict[str, bytes] = {}
+    def __init__(self, encoder: "PieceEncoder"):
+        self._encoder = encoder
+        self._older: dict[tuple, tuple[int, bytes]] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._older.get(word)
-        if ids is None:
-            ids = np.array(self._encoder.merge(word, xxhash.xxh64_intdigest(word.encode(), self._seed)), np.int32).tobytes()
-        self[word] = ids
-        return ids
+    def __missing__(self, cut: tuple) -> tuple[int, bytes]:
+        found = self._older.get(cut)
+        if found is None:
+            count, ids = self._encoder.merge(*cut)
+            found = count, np.array(ids, np.int32).tobytes()
+        self[cut] = found
+        return found
 
     def forget_unused(self) -> None:
         """Drop the words not asked for since the last call."""
@@ -56,16 +60,16 @@ class _Words(dict):
 class PieceEncoder:
     """Vocabulary of a model and its merge rules, ready to send to every task."""
 
-    def __init__(self, scores: dict[str, float], ids: dict[str, int], byte_ids: list[int], dropout: float, seed: int, variants: int):
+    def __init__(self, scores: dict[str, float], ids: dict[str, int], byte_ids: list[int], dropout: float, seed: int):
         if any(MARK in p.lstrip(MARK) or "\n" in p for p in scores):
             raise ValueError("the model has pieces that span words")
         self.ranks = {p: -s for p, s in scores.items()}
         self.ids, self.byte_ids = ids, byte_ids
-        self.dropout, self.seed, self.variants = dropout, seed, variants
-        self._words: list[_Words] = []
+        self.dropout, self.seed = dropout, seed
+        self._words: _Words | None = None
 
     @classmethod
-    def from_model(cls, path: str, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> "PieceEncoder":
+    def from_model(cls, path: str, dropout: float = 0.1, seed: int = 0) -> "PieceEncoder":
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -74,17 +78,20 @@ class PieceEncoder:
         bytes_of = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(model.is_byte, bytes_of)):
             raise ValueError("the model has no pieces for single bytes")
-        return cls({p: model.get_score(i) for p, i in pieces.items()}, pieces, bytes_of, dropout, seed, variants)
+        return cls({p: model.get_score(i) for p, i in pieces.items()}, pieces, bytes_of, dropout, seed)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_words": []}
+        return self.__dict__ | {"_words": None}
 
-    def merge(self, word: str, key: int) -> list[int]:
-        """Ids of one word, whose blanks are already marks."""
+    def merge(self, word: str, skipped: tuple[int, ...] = ()) -> tuple[int, list[int]]:
+        """Number of merges that come up in one word, whose blanks are already marks, and its ids.
+
+        ``skipped`` numbers the merges that are not carried out, in the order they come up.
+        """
         parts = list(word)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         after[-1] = -1
-        limit, agenda = int(self.dropout * (1 << 24)), []
+        count, agenda = 0, []
 
         def offer(left: int, right: int) -> None:
             joined = parts[left] + parts[right]
@@ -97,8 +104,8 @@ class PieceEncoder:
             _, left, right, joined = heappop(agenda)
             if after[left] != right or parts[left] + parts[right] != joined:
                 continue
-            place = (key ^ (left * 0x9E3779B1 + len(joined) * 0x85EBCA77)) * 0xD6E8FEB86659FD93 & ALL_BITS
-            if place >> 40 < limit:
+            count += 1
+            if count - 1 in skipped:
                 continue
             parts[left], parts[right] = joined, ""
             after[left] = after[right]
@@ -112,22 +119,41 @@ class PieceEncoder:
         for part in filter(None, parts):
             piece = self.ids.get(part)
             out.extend([piece] if piece is not None else [self.byte_ids[b] for b in part.encode()])
-        return out
+        return count, out
+
+    def _gaps(self, key: str) -> Iterator[int]:
+        """Numbers of merges carried out before each skipped one, for one document."""
+        if self.dropout <= 0:
+            return repeat(1 << 62)
+        if self.dropout >= 1:
+            return repeat(0)
+        draw, scale = random.Random(xxhash.xxh64_intdigest(key, self.seed)).random, 1 / math.log1p(-self.dropout)
+        return (int(math.log(1 - draw()) * scale) for _ in repeat(None))
 
     def encode(self, text: str, key: str = "") -> np.ndarray:
-        """Ids of a whole text; ``key`` picks one of the variants."""
+        """Ids of a whole text; ``key`` and the seed decide which merges are skipped."""
         if not text:
             return np.empty(0, np.int32)
-        self._words = self._words or [_Words(self, v) for v in range(self.variants)]
-        words = self._words[xxhash.xxh32_intdigest(key, self.seed) % self.variants]
+        if self._words is None:
+            self._words = _Words(self)
+        words, gaps = self._words, self._gaps(key)
         if len(words) > REMEMBERED_WORDS:
             words.forget_unused()
+        left = next(gaps)  # merges until the next one to skip
         # The mark stands for a blank; a mark in the text itself must come back as one.
         pieces = []
         for i, stretch in enumerate((" " + text).split(MARK)):
             if i:
                 pieces.append(np.array([self.byte_ids[b] for b in MARK.encode()], np.int32).tobytes())
-            pieces.extend(map(words.__getitem__, _WORD.findall(stretch.replace(" ", MARK))))
+            for word in _WORD.findall(stretch.replace(" ", MARK)):
+                count, ids = words[word, ()]
+                skipped = ()
+                while left < count:
+                    skipped += (left,)
+                    count, ids = words[word, skipped]
+                    left += 1 + next(gaps)
+                left -= count
+                pieces.append(ids)
         return np.frombuffer(b"".join(pieces), np.int32)
 
     def texts_of_ids(self) -> list[bytes]:
