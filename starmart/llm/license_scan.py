@@ -1,17 +1,15 @@
 """License notices in texts, by exact phrases and by set similarity to templates.
 
-A line of text matches a template when it holds at least ``containment`` of
-the template's distinct words.  This is an exact set-similarity join:
+A block of neighbouring words matches a template when it holds at least
+``containment`` of the template's distinct words and every phrase that tells the
+license from its relatives, such as the version number.  A block may span line
+ends, and is at most ``SPREAD`` times as long as the template.
 
-* template words are ordered by how many corpus places they have, rarest first;
-* prefix filter: a matching line holds one of the template's first
-  ``size - needed + 1`` words, so only those rare words are joined;
-* positional filter: words before the first one met are missing, so the rest
-  must still reach the threshold;
-* length filter: the line needs as many distinct words as the threshold.
-
-Lines that pass are compared word by word.  Templates are few and fixed, so
-their words may be sent to every task; texts never move.
+This is an exact set-similarity join.  Template words are ordered by how often the
+corpus has them, rarest first; a matching block holds one of the template's first
+``size - needed + 1`` words.  Only texts with such a rare word are compared, by
+moving a block over the places of the template's words.  Templates are few and
+fixed, so their words may be sent to every task; texts never move.
 
 Defined cases: a null text has no words and no labels; rows that repeat a
 ``doc_id`` are read as one document; a template without words never matches.
@@ -19,11 +17,18 @@ Defined cases: a null text has no words and no labels; rows that repeat a
 
 from __future__ import annotations
 
+import math
+import re
+import string
+from collections import Counter, deque
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import RunTables
-from starmart.llm.words import terms
+from starmart.llm.words import NOT_IN_A_TERM, terms
 
 #: Phrases that name a license by themselves.
 PHRASES = {
@@ -32,18 +37,21 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Notices that the licenses' publishers ask authors to use.
+#: Notices that the licenses' publishers ask authors to use, and patterns of phrases that no other license's notice has.
 TEMPLATES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction", ()),
+    ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License", ()),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", ()),
+    ("gpl-3", "This work is licensed under the GNU General Public License, version 3", ()),
+    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", ()),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ()),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ()),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ()),
 ]
 
+#: Longest block that is compared with a template, in lengths of the template.
+SPREAD = 1.5
+
 
 def _phrase_starts(words: Column, joined: Column, phrase: str) -> Column:
     """First word positions of ``phrase``; words are looked at only where the text holds it."""
@@ -73,57 +81,66 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str], id_col: str, text_co
     )
 
 
-def _template_words(docs_words: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
-    """Template words with their rank, rarest first, and the overlap the template needs."""
-    each = templates.select("template", F.explode("words").alias("word"))
-    vocabulary = F.broadcast(each.select("word").distinct())
-    frequency = docs_words.join(vocabulary, "word").groupBy("word").count()
-    ranked = each.join(frequency, "word", "left").fillna(0, ["count"])
-    ordered = ranked.groupBy("template").agg(F.array_sort(F.collect_list(F.struct("count", "word"))).alias("ordered"))
-    return ordered.select(
-        "template",
-        F.size("ordered").alias("size"),
-        F.ceil(F.size("ordered") * F.lit(containment) - 1e-9).cast("int").alias("needed"),
-        F.posexplode("ordered.word").alias("rank", "word"),
-    )
+class _Template:
+    """Words of a notice, how many of them a block needs, and the phrases it needs."""
+
+    def __init__(self, label: str, notice: str, phrases: tuple[str, ...], containment: float):
+        words = re.sub(NOT_IN_A_TERM, " ", notice.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))).split(" ")
+        words = [w for w in words if w]
+        self.label, self.words, self.width = label, frozenset(words), math.ceil(SPREAD * len(words))
+        self.needed = math.ceil(len(self.words) * containment - 1e-9)
+        self.phrases = [re.compile(rf" {p} ") for p in phrases]
+
+    def rare_words(self, frequency: dict[str, int]) -> list[str]:
+        ordered = sorted(self.words, key=lambda w: (frequency.get(w, 0), w))
+        return ordered[: len(ordered) - self.needed + 1]
+
+    def best_block(self, words: list[str]) -> float:
+        """Largest containment of a block that meets the template, or zero."""
+        block, held, best = deque(), Counter(), 0
+        for place, word in enumerate(words):
+            if word not in self.words:
+                continue
+            block.append(place)
+            held[word] += 1
+            while block[0] <= place - self.width:
+                gone = words[block.popleft()]
+                held[gone] -= 1
+                if not held[gone]:
+                    del held[gone]
+            if len(held) >= max(self.needed, best + 1):
+                text = f" {' '.join(words[block[0] : place + 2])} "  # a version such as "v3" may follow the last word
+                if all(p.search(text) for p in self.phrases):
+                    best = len(held)
+        return best / len(self.words)
 
 
 def template_matches(
-    docs: DataFrame, templates: list[tuple[str, str]], containment: float, id_col: str, text_col: str
+    docs: DataFrame, templates: list[tuple[str, str, tuple[str, ...]]], containment: float, id_col: str, text_col: str
 ) -> DataFrame:
-    """``(doc_id, label, line_no, containment)`` of every line that meets a template."""
-    spark, tables = docs.sparkSession, RunTables(docs.sparkSession, "license-scan")
-    listed = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, notice string")
-    listed = tables.keep(listed.select("template", "label", F.array_distinct(terms(F.col("notice"))).alias("words")), "templates")
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    lines = lines.select("doc_id", "line_no", terms(F.col("line")).alias("words"))
-    ranked = tables.keep(_template_words(lines.select(F.explode("words").alias("word")), listed, containment), "ranked")
-    prefix = ranked.where(F.col("rank") <= F.col("size") - F.col("needed"))
-    by_word = prefix.groupBy("word").agg(F.collect_list(F.struct("template", "rank", "size", "needed")).alias("in"))
-    rare_words = [row["word"] for row in by_word.select("word").collect()]  # one per template word at most
-    rare = F.array(*[F.lit(w) for w in rare_words]).cast("array<string>")
-    hopeful = lines.where(F.arrays_overlap("words", rare)).withColumn("words", F.array_distinct("words"))
-    met = (
-        hopeful.withColumn("word", F.explode("words"))
-        .join(F.broadcast(by_word), "word")
-        .select("doc_id", "line_no", "words", F.explode("in").alias("t"))
-        .where(F.size("words") >= F.col("t.needed"))
-        .groupBy("doc_id", "line_no", "words", "t.template", "t.size", "t.needed")
-        .agg(F.min("t.rank").alias("first_rank"))
-        .where(F.col("size") - F.col("first_rank") >= F.col("needed"))
-    )
-    compared = met.join(F.broadcast(listed.withColumnRenamed("words", "notice")), "template").withColumn(
-        "shared", F.size(F.array_intersect("words", "notice"))
-    )
-    return compared.where(F.col("shared") >= F.col("needed")).select(
-        "doc_id", "label", "line_no", (F.col("shared") / F.col("size")).alias("containment")
-    )
+    """``(doc_id, label, containment)`` of every text and each template that it has a block of."""
+    listed = [t for t in (_Template(*t, containment) for t in templates) if t.words]
+    texts = docs.select(F.col(id_col).alias("doc_id"), terms(F.col(text_col)).alias("words"))
+    vocabulary = docs.sparkSession.createDataFrame([(w,) for w in sorted({w for t in listed for w in t.words})], "word string")
+    counts = texts.select(F.explode("words").alias("word")).join(F.broadcast(vocabulary), "word").groupBy("word").count()
+    frequency = {r["word"]: r["count"] for r in counts.collect()}  # one row per template word at most
+    rare = F.array(*[F.lit(w) for w in sorted({w for t in listed for w in t.rare_words(frequency)})]).cast("array<string>")
+
+    @F.pandas_udf("array<struct<label:string,containment:double>>")
+    def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            split = [text.split(" ") for text in batch]
+            found = [[(t.label, t.best_block(words)) for t in listed if len(t.words.intersection(words)) >= t.needed] for words in split]
+            yield pd.Series([[{"label": n, "containment": c} for n, c in row if c > 0] for row in found], dtype=object)
+
+    hopeful = texts.where(F.arrays_overlap("words", rare)).select("doc_id", F.array_join("words", " ").alias("joined"))
+    return hopeful.select("doc_id", F.explode(matches("joined")).alias("match")).select("doc_id", "match.label", "match.containment")
 
 
 def scan_licenses(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
-    templates: list[tuple[str, str]] = TEMPLATES,
+    templates: list[tuple[str, str, tuple[str, ...]]] = TEMPLATES,
     containment: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",

@@ -1,6 +1,7 @@
 """URL rules, benchmark phrases, licenses and text measures on small made-up rows."""
 
 import re
+import textwrap
 from collections import Counter
 
 from starmart.llm import decontamination, license_scan, quality_rules, url_rules
@@ -74,6 +75,17 @@ def test_license_phrases_and_notices(spark):
     assert got[4][5] == "" and got[5][4] == "cc-by-nc"
 
 
+def labels_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["labels"] for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_notices_wrapped_over_lines(spark):
+    labels, wrapped = zip(*[(t[0], "int x;\n" + "\n".join(f" * {x}" for x in textwrap.wrap(t[1], 30))) for t in license_scan.TEMPLATES])
+    got = labels_of(spark, wrapped)
+    assert all(label in found.split(",") for label, found in zip(labels, got))
+
+
 def measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
