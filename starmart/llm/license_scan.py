@@ -40,13 +40,13 @@ PHRASES = {
 #: Notices that the licenses' publishers ask authors to use, and patterns of phrases that no other license's notice has.
 TEMPLATES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction", ()),
-    ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License", ()),
+    ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License", ("apache license (version |v ?)?2",)),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", ()),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3", ()),
-    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", ()),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ()),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ()),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ()),
+    ("gpl-3", "This work is licensed under the GNU General Public License, version 3", ("gnu general public license", "(version |v ?)3")),
+    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", ("gnu general public license", "(version |v ?)3")),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license (version |v ?)?2",)),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ("attribution non ?commercial(?! share ?alike| no ?deriv)",)),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ("attribution share ?alike",)),
 ]
 
 #: Longest block that is compared with a template, in lengths of the template.

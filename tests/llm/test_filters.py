@@ -86,6 +86,16 @@ def test_notices_wrapped_over_lines(spark):
     assert all(label in found.split(",") for label, found in zip(labels, got))
 
 
+def test_related_licenses_are_told_apart(spark):
+    labels, notices = zip(*[t[:2] for t in license_scan.TEMPLATES])
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    older = notices[3].replace("version 3", "version 2")
+    scattered = (" filler" * 9 + " ").join(notices[0].split())
+    others = [creative.format(""), creative.format("-NonCommercial-ShareAlike"), older, notices[3].replace("General", "Lesser General"), scattered]
+    short = notices[3].replace(", version 3", " v3")
+    assert labels_of(spark, [*notices, *others, short]) == [*labels, *[""] * len(others), "gpl-3"]
+
+
 def measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
