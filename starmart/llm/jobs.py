@@ -15,6 +15,7 @@ from starmart.llm import (
     quality_ranking,
     quality_rules,
     simhash,
+    source_mix,
     substring_dedup,
     toxicity,
     url_rules,
@@ -98,3 +99,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that stay once strings of earlier documents are cut out."""
     return substring_dedup.kept_digest(substring_dedup.cut_repeated_strings(read_source(spark, data_dir, "documents")))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources at their target weights takes of every document."""
+    mix = source_mix.mix_sources(read_source(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
