@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.conversions import to_numeric
 from starmart.operators import star
-from starmart.operators.identity import next_identity
-from starmart.plans.warehouse import QUARANTINE, Warehouse
+from starmart.plans.warehouse import QUARANTINE, Warehouse, event_quarantine
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, SONGS, ARTISTS
 from starmart.sources import field_maps as fmaps
 from starmart.sources import staging
@@ -61,14 +60,18 @@ def incremental_day_load(
     paths = fmaps.resolve_paths(field_maps, "events_v3")
     lines = log_lines.where(named_for_day(F.col("log_file"), day))
     staged = staging.stage_events(lines, paths).select("log_file", "line_no", "rec_no", *STAGING_EVENTS.names, "__fault")
-    records = wh.scratch(staged, "day")
-    day_rows = staging.valid_rows(records, STAGING_EVENTS)
-    rejects = staging.event_rejects(records).select(F.lit("staging_events").alias("target"), "*")
-    r = wh.run_step(step, f"{step}:staging_events", lambda: {"staging_events": day_rows, QUARANTINE: rejects})
+
+    def stage():
+        records = wh.scratch(staged, "day")
+        return {"staging_events": staging.valid_rows(records, STAGING_EVENTS), QUARANTINE: event_quarantine(records, "events_v3")}
+
+    r = wh.run_step(step, f"{step}:staging_events", stage)
     counts = [("staging_events", r.rows)]
+    loads = wh.commits().where((F.col("run_id") == step) & (F.col("table_name") == "staging_events"))
+    day_rows = wh.loaded("staging_events", [row["load_id"] for row in loads.collect()]).drop("load_id")
     cat = staged_catalogue(catalogue)
     builders = {
-        "songplays": lambda: star.build_songplays(day_rows, cat, next_identity(wh.table("songplays"), "songplay_id")),
+        "songplays": lambda: star.songplay_pairs(day_rows, cat),
         "users": lambda: star.build_users(day_rows),
         "time": lambda: star.build_time(day_rows),
     }

@@ -6,14 +6,22 @@ partitioned by ``load_id``: each append step writes a fresh partition.
 counts, so their join needs no exchange) and every table is sorted on its
 sort column.
 
-Atomic steps.  A step writes its partitions first and then appends one row
-per written table to the ``etl_commits`` log.  Readers only see partitions
-named in the log (a partition filter, so pruning skips the rest).  A step
-interrupted before its commit leaves an invisible partition and is simply
-redone under a new ``load_id``; a committed step is skipped when the same
-run is started again.  Nothing is ever overwritten or deleted, so appends
-keep append semantics: running the job twice without a reset doubles
-staging and the dimensions and appends four times the facts.
+Atomic steps.  A step writes its partitions first and then appends one file to
+the ``etl_commits`` log, with a row per written partition and a row per
+partition it replaces.  Readers only see partitions that the log added and
+did not remove (a partition filter, so pruning skips the rest), so all tables
+of a step switch at once.  A step interrupted before its commit leaves an
+invisible partition and is simply redone under a new ``load_id``; a committed
+step is skipped when the same run is started again.
+
+Loads append: running the job twice without a reset doubles staging and the
+dimensions and appends four times the facts.  Jobs that change or remove rows
+write the affected partitions anew and replace them (see ``changes``).  Files
+no longer in use go with ``remove_unused``.
+
+Parts.  A frame with a ``load_part`` column is written to one partition per
+value, named ``<load>@<part>``, so that the rows of one source date can later be
+found and replaced without reading the others.
 """
 
 from __future__ import annotations
@@ -27,14 +35,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import star
-from starmart.operators.identity import next_identity
+from starmart.operators.identity import next_identity, with_identity
 from starmart.schemas import ALL_TABLES, BY_NAME, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from starmart.sources import field_maps as fmaps
 from starmart.sources import staging
 
 COMMITS = "etl_commits"
 QUARANTINE = "staging_rejects"
+LOADED_FILES = "loaded_files"
 BUCKETS_CONF = "starmart.warehouse.buckets"
+HOUSEKEEPING = {
+    QUARANTINE: "target STRING, source STRING, location STRING, reason STRING, column_name STRING, tried_maps ARRAY<STRING>",
+    LOADED_FILES: "target STRING, source STRING",
+}
 STEPS = ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time")
 
 
@@ -49,9 +62,16 @@ def _sql_type(dt) -> str:
 @dataclass
 class StepResult:
     step: str
-    rows: int
+    counts: dict[str, int]  # rows written per table, the step's main table first
     skipped: bool
 
+    @property
+    def rows(self) -> int:
+        return next(iter(self.counts.values()), 0)
+
+
+PART = "load_part"
+_WRITTEN_HERE: set[str] = set()  # load partitions and scratch folders that this process wrote
 
 GENERATIONS, GENERATION_SCHEMA = "_generations", "number int, folder string"
 
@@ -72,6 +92,7 @@ class Warehouse:
         if buckets is None:
             buckets = int(spark.conf.get(BUCKETS_CONF, spark.conf.get("spark.sql.shuffle.partitions")))
         self.buckets = buckets
+        self._step_folders: list[str] = []
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}'")
         self._create_tables(if_not_exists=True)
 
@@ -106,15 +127,15 @@ class Warehouse:
             self.spark.sql(self._ddl(spec, if_not_exists))
             self._recover(spec.name)
         ine = "IF NOT EXISTS " if if_not_exists else ""
-        self.spark.sql(
-            f"CREATE TABLE {ine}{self.name(QUARANTINE)} (target STRING, source STRING, location STRING, "
-            f"reason STRING, column_name STRING, load_id STRING) USING parquet PARTITIONED BY (load_id) "
-            f"LOCATION '{self.root}/{QUARANTINE}'"
-        )
-        self._recover(QUARANTINE)
+        for table, columns in HOUSEKEEPING.items():
+            self.spark.sql(
+                f"CREATE TABLE {ine}{self.name(table)} ({columns}, load_id STRING) USING parquet "
+                f"PARTITIONED BY (load_id) LOCATION '{self.root}/{table}'"
+            )
+            self._recover(table)
         self.spark.sql(
             f"CREATE TABLE {ine}{self.name(COMMITS)} (run_id STRING, step STRING, table_name STRING, "
-            f"load_id STRING, rows BIGINT, committed_at TIMESTAMP) USING parquet LOCATION '{self.root}/{COMMITS}'"
+            f"load_id STRING, rows BIGINT, removed BOOLEAN, committed_at TIMESTAMP) USING parquet LOCATION '{self.root}/{COMMITS}'"
         )
 
     def _recover(self, table: str) -> None:
@@ -137,7 +158,8 @@ class Warehouse:
         """
         for spec in ALL_TABLES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(QUARANTINE)}")
+        for table in HOUSEKEEPING:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(COMMITS)}")
         number, name = self._generation()[0] + 1, f"gen-{uuid.uuid4().hex[:8]}"
         entry = self.spark.createDataFrame([(number, name)], GENERATION_SCHEMA)
@@ -152,20 +174,27 @@ class Warehouse:
     def commits(self) -> DataFrame:
         return self.spark.table(self.name(COMMITS))
 
-    def _committed_loads(self, table: str) -> list[str]:
-        rows = self.commits().where(F.col("table_name") == table).select("load_id").distinct().collect()
-        return [r["load_id"] for r in rows]
+    def loads(self, table: str) -> dict[str, int]:
+        """Rows of every load partition that readers see, by ``load_id``."""
+        rows = (
+            self.commits().where(F.col("table_name") == table).groupBy("load_id")
+            .agg(F.max("rows").alias("rows"), F.max(F.coalesce("removed", F.lit(False))).alias("removed"))
+            .where(~F.col("removed")).select("load_id", "rows").collect()
+        )
+        return {r["load_id"]: r["rows"] for r in rows}
+
+    def loaded(self, table: str, loads=None) -> DataFrame:
+        """Visible rows with their ``load_id``, of all loads or the given ones."""
+        chosen = list(self.loads(table) if loads is None else loads)
+        return self.spark.table(self.name(table)).where(F.col("load_id").isin(chosen))
 
     def table(self, name: str) -> DataFrame:
-        """Committed rows of a table (declared columns only)."""
-        loads = self._committed_loads(name)
-        df = self.spark.table(self.name(name))
-        cols = BY_NAME[name].names if name in BY_NAME else [c for c in df.columns if c != "load_id"]
-        return df.where(F.col("load_id").isin(loads)).select(*cols)
+        """Visible rows of a table (declared columns only)."""
+        return self.loaded(name).drop("load_id")
 
     def quarantine(self) -> DataFrame:
-        loads = self._committed_loads(QUARANTINE)
-        return self.spark.table(self.name(QUARANTINE)).where(F.col("load_id").isin(loads)).drop("load_id")
+        """Bad lines and files: target table, source, location, first reason and column at fault."""
+        return self.table(QUARANTINE).drop("tried_maps")
 
     def row_counts(self, tables=STEPS) -> DataFrame:
         """(table_name, row_count) of committed rows, one aggregate per table."""
@@ -178,28 +207,86 @@ class Warehouse:
     # ------------------------------------------------------------------ writes
 
     def is_committed(self, run_id: str, step: str) -> bool:
-        return (
-            self.commits().where((F.col("run_id") == run_id) & (F.col("step") == step)).limit(1).count() > 0
-        )
+        return not self.commits().where((F.col("run_id") == run_id) & (F.col("step") == step)).isEmpty()
+
+    def _laid_out(self, df: DataFrame, spec: TableSpec | None) -> DataFrame:
+        """Rows arranged as their table stores them, in few files.
+
+        Bucketed tables get one partition per bucket; adaptive execution splits those
+        that grow large, such as the bucket of a track with many plays.
+        """
+        if spec and spec.bucket_by:
+            return df.hint("rebalance", self.buckets, F.col(spec.bucket_by))
+        if spec and spec.sort_by:
+            return df.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
+        return df
+
+    def write_load(self, table: str, df: DataFrame, load_id: str, arranged: bool = False) -> dict[str, int]:
+        """Write rows to new partitions that no reader sees yet; rows by ``load_id``.
 
-    def _write(self, table: str, df: DataFrame, load_id: str, sort_by: str | None, bucketed: bool) -> int:
-        out = df
-        if sort_by and not bucketed:
-            out = out.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
-        out.withColumn("load_id", F.lit(load_id)).write.insertInto(self.name(table))
-        # Row counts of the new partition come from its Parquet footers.
-        return self.spark.table(self.name(table)).where(F.col("load_id") == load_id).count()
+        A missing identity column is numbered after the last shuffle, so that a task
+        that runs again gives its rows the same numbers.
+        """
+        spec = BY_NAME.get(table)
+        parted = PART in df.columns
+        out = df if arranged else self._laid_out(df, spec)
+        if spec and spec.identity and spec.identity not in df.columns:
+            out = with_identity(out, spec.identity, next_identity(self.table(table), spec.identity))
+        stored = [c for c in self.spark.table(self.name(table)).columns if c != "load_id"]
+        load = F.concat(F.lit(f"{load_id}@"), F.col(PART)) if parted else F.lit(load_id)
+        _WRITTEN_HERE.add(f"{self.root}/{table}/{load_id}")
+        out.select(*stored, load.alias("load_id")).write.insertInto(self.name(table))
+        # Row counts of the new partitions come from their Parquet footers.
+        new = self.spark.table(self.name(table)).where(F.col("load_id").startswith(load_id))
+        counts = {r["load_id"]: r["count"] for r in new.groupBy("load_id").count().collect()}
+        return counts or {load_id: 0}
 
     def scratch(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once to a fresh folder of this warehouse and read it back.
 
         Loads stage their parsed records here, so the validity check, the
         valid rows and the rejects all read the parsed columns instead of
-        parsing the raw text again.
+        parsing the raw text again.  The folder goes when the step ends.
         """
         path = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
+        _WRITTEN_HERE.add(path)
+        self._step_folders.append(path)
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _delete(self, path: str) -> None:
+        """Delete a folder that this process wrote."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    def drop_scratch(self) -> None:
+        """Delete the scratch folders of the steps since the last call."""
+        while self._step_folders:
+            path = self._step_folders.pop()
+            self._delete(path)
+            _WRITTEN_HERE.discard(path)
+
+    def remove_unused(self) -> list[str]:
+        """Delete load partitions that no reader sees any more: replaced, taken back or left by a stopped step.
+
+        Only partitions that this process wrote are deleted.  Returns the folders
+        that earlier sessions left, for the operator to remove.  Call it when no
+        load is running and no query reads an older state.
+        """
+        left = []
+        for table in [*(t.name for t in ALL_TABLES), *HOUSEKEEPING]:
+            seen = self.loads(table)
+            for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect():
+                load_id = r["partition"].split("=", 1)[1].replace("%3A", ":")
+                if load_id in seen:
+                    continue
+                path = f"{self.root}/{table}/{r['partition']}"
+                if f"{self.root}/{table}/{load_id.split('@')[0]}" not in _WRITTEN_HERE:
+                    left.append(path)
+                    continue
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (load_id = '{load_id}')")
+                self._delete(path)
+        return left
 
     def run_step(
         self,
@@ -207,41 +294,40 @@ class Warehouse:
         step: str,
         outputs: Callable[[], dict[str, DataFrame]],
         before_commit: Callable[[str], None] | None = None,
+        replaces: dict[str, list[str]] | None = None,
     ) -> StepResult:
         """Write a step's outputs to fresh partitions and commit them together.
 
         Skips the step when ``run_id`` already committed it.  ``outputs`` may
         raise to refuse the step before anything is written;
         ``before_commit`` is a hook called between the writes and the commit.
+        ``replaces`` names loads, by table, that the same commit takes away; a
+        function may still add to it while ``outputs`` runs.
         """
-        if self.is_committed(run_id, step):
-            first = (
-                self.commits().where((F.col("run_id") == run_id) & (F.col("step") == step))
-                .orderBy("committed_at").select("rows").first()
-            )
-            return StepResult(step, int(first["rows"] or 0), True)
-        load_id = f"{step}-{uuid.uuid4().hex[:12]}"
-        written = {}
-        for table, df in outputs().items():
-            spec = BY_NAME.get(table)
-            written[table] = self._write(
-                table,
-                df.select(*(spec.names if spec else [c for c in df.columns])),
-                load_id,
-                spec.sort_by if spec else None,
-                bool(spec and spec.bucket_by),
-            )
-        if before_commit is not None:
-            before_commit(step)
-        log = self.spark.createDataFrame(
-            [(run_id, step, t, load_id, n) for t, n in written.items()],
-            "run_id string, step string, table_name string, load_id string, rows bigint",
+        done = self.commits().where((F.col("run_id") == run_id) & (F.col("step") == step))
+        if earlier := done.groupBy("table_name").agg(F.sum(F.when(F.coalesce("removed", F.lit(False)), 0).otherwise(F.col("rows"))).alias("rows")).collect():
+            counts = {r["table_name"]: r["rows"] for r in earlier}
+            main = step.split(":")[-1]
+            return StepResult(step, {t: counts[t] for t in sorted(counts, key=lambda t: t != main)}, True)
+        load_id = f"{step.replace(':', '-')}-{uuid.uuid4().hex[:12]}"
+        try:
+            written = {table: self.write_load(table, df, load_id) for table, df in outputs().items()}
+            if before_commit is not None:
+                before_commit(step)
+            self.commit(run_id, step, written, replaces or {})
+        finally:
+            self.drop_scratch()
+        return StepResult(step, {t: sum(loads.values()) for t, loads in written.items()}, False)
+
+    def commit(self, run_id: str, step: str, written: dict[str, dict[str, int]], replaced: dict[str, list[str]]) -> None:
+        """Show the written loads to readers and hide the replaced ones, at once."""
+        log = [(run_id, step, t, load, n, False) for t, loads in written.items() for load, n in loads.items()]
+        log += [(run_id, step, t, load, 0, True) for t, loads in replaced.items() for load in loads]
+        rows = self.spark.createDataFrame(
+            log, "run_id string, step string, table_name string, load_id string, rows bigint, removed boolean"
         ).withColumn("committed_at", F.current_timestamp())
-        # One file, so that a step's tables become visible together.
-        log.coalesce(1).write.insertInto(self.name(COMMITS))
-        # The step's main table is its first output; the quarantine is secondary.
-        main = next(iter(written.values()), 0)
-        return StepResult(step, main, False)
+        # One file, so that everything in it becomes visible together.
+        rows.coalesce(1).write.insertInto(self.name(COMMITS))
 
 
 # ---------------------------------------------------------------------- pipeline steps
@@ -251,6 +337,17 @@ def _staged_columns(staged: DataFrame, keep: list[str], spec) -> DataFrame:
     return staged.select(*keep, "rec_no", *spec.names, "__fault")
 
 
+def event_quarantine(records: DataFrame, map_name: str) -> DataFrame:
+    """Quarantine rows of staged event records; the map tells a later retry which records were good already."""
+    maps = F.array(F.lit(map_name)).alias("tried_maps")
+    return staging.event_rejects(records).select(F.lit("staging_events").alias("target"), "*", maps)
+
+
+def song_quarantine(records: DataFrame) -> DataFrame:
+    no_map = F.lit(None).cast("array<string>").alias("tried_maps")
+    return staging.song_rejects(records).select(F.lit("staging_songs").alias("target"), "*", no_map)
+
+
 def load_staging_events(
     wh: Warehouse,
     log_lines: DataFrame,
@@ -278,7 +375,7 @@ def load_staging_events(
                 raise LoadRejected(f"{bad} event records are invalid; nothing was appended")
         out = {"staging_events": staging.valid_rows(records, STAGING_EVENTS)}
         if not strict:
-            out[QUARANTINE] = staging.event_rejects(records).select(F.lit("staging_events").alias("target"), "*")
+            out[QUARANTINE] = event_quarantine(records, map_name)
         return out
 
     return wh.run_step(run_id or uuid.uuid4().hex, "staging_events", outputs, before_commit)
@@ -292,7 +389,8 @@ def load_staging_songs(wh: Warehouse, song_files: DataFrame, run_id: str | None
         records = wh.scratch(staged, "staging_songs")
         return {
             "staging_songs": staging.valid_rows(records, STAGING_SONGS),
-            QUARANTINE: staging.song_rejects(records).select(F.lit("staging_songs").alias("target"), "*"),
+            QUARANTINE: song_quarantine(records),
+            LOADED_FILES: song_files.select(F.lit("staging_songs").alias("target"), F.col("path").alias("source")),
         }
 
     return wh.run_step(run_id or uuid.uuid4().hex, "staging_songs", outputs, before_commit)
@@ -322,7 +420,7 @@ def populate_star(
         return catalogue() if catalogue else wh.table("staging_songs")
 
     def songplays():
-        return star.build_songplays(ev(), so(), next_identity(wh.table("songplays"), "songplay_id"))
+        return star.songplay_pairs(ev(), so())
 
     builders = {
         "songplays": songplays,

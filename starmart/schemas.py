@@ -7,7 +7,7 @@ the DDL and the physical layout (buckets and sort column).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ class TableSpec:
     columns: tuple[Column, ...]
     bucket_by: str | None = None
     sort_by: str | None = None
-    options: dict = field(default_factory=dict)
+    identity: str | None = None  # key that the warehouse numbers when rows are written
 
     @property
     def schema(self) -> T.StructType:
@@ -109,6 +109,7 @@ SONGPLAYS = TableSpec(
     ),
     bucket_by="song_id",
     sort_by="start_time",
+    identity="songplay_id",
 )
 
 USERS = TableSpec(

@@ -56,11 +56,11 @@ def test_day_load_resumes_and_keeps_rejects(spark, small_dir, monkeypatch):
     maps, songs = read_source(spark, small_dir, "field_maps"), read_source(spark, small_dir, "song_records")
     day = lines.select(F.regexp_extract("log_file", r"/(\d{4}-\d\d-\d\d)-", 1)).first()[0]
     wh = Warehouse(spark, new_run_dir(spark, "day-test"), buckets=2)
-    build = maintenance.star.build_songplays
-    monkeypatch.setattr(maintenance.star, "build_songplays", lambda *a: 1 / 0)
+    build = maintenance.star.songplay_pairs
+    monkeypatch.setattr(maintenance.star, "songplay_pairs", lambda *a: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         maintenance.incremental_day_load(wh, lines, maps, songs, day)
-    monkeypatch.setattr(maintenance.star, "build_songplays", build)
+    monkeypatch.setattr(maintenance.star, "songplay_pairs", build)
     counts = {r[0]: r[1] for r in maintenance.incremental_day_load(wh, lines, maps, songs, day).collect()}
     assert counts["staging_events"] == wh.table("staging_events").count() > 0 and counts["time"] > 0
     with pytest.raises(maintenance.AlreadyLoaded):
