@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import churn, history, models, sketches, star, transitions
-from starmart.plans import catalogue_reports, maintenance, reports, star_queries
+from starmart.plans import catalogue_reports, changes, maintenance, reports, star_queries
 from starmart.plans import warehouse as wh_mod
 from starmart.session import new_run_dir, read_source
 from starmart.sources import field_maps as fmaps
@@ -233,6 +233,58 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, wh, run_id)
 
 
+# ---------------------------------------------------------------------------- changes to a filled warehouse
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, target_bytes: int = changes.TARGET_BYTES) -> DataFrame:
+    """Merge the small files that two runs of the whole job left; rows and files per table."""
+    wh = new_warehouse(spark)
+    _run(spark, data_dir, wh)
+    _run(spark, data_dir, wh)
+    return changes.compact(wh, target_bytes)
+
+
+def erase_listeners(spark: SparkSession, data_dir: str, listeners: DataFrame | None = None) -> DataFrame:
+    """Erase listeners (default: all who cancelled) from a warehouse filled from the events."""
+    wh, events = new_warehouse(spark), _events(spark, data_dir)
+    wh.run_step("fill", "staging_events", lambda: {"staging_events": maintenance.staged_events(events)})
+    for table in ("songplays", "users", "time"):
+        wh_mod.populate_star(wh, catalogue=lambda: _catalogue(spark, data_dir), only=table)
+    if listeners is None:
+        listeners = events.where(F.col("page") == "Cancellation Confirmation").select("user_id")
+    return changes.erase_listeners(wh, listeners)
+
+
+def incremental_catalogue_load(spark: SparkSession, data_dir: str, first_new_path: str = "song-data/8") -> DataFrame:
+    """Load all events and the catalogue files below a path, then deliver the other files."""
+    wh, files = new_warehouse(spark), _song_files(spark, data_dir)
+    lines, maps = _log_lines(spark, data_dir), _field_maps(spark, data_dir)
+    wh_mod.run_etl(wh, lines, maps, files.where(F.col("path") < first_new_path))
+    return changes.load_catalogue_delivery(wh, files.where(F.col("path") >= first_new_path), maps)
+
+
+def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job twice and take the second run back; rows per table at each point."""
+    wh = new_warehouse(spark)
+    counts = [_run(spark, data_dir, wh), _run(spark, data_dir, wh)]
+    later = wh_mod.Warehouse(spark, wh.base, wh.buckets)
+    changes.take_back(later, changes.last_run(later))
+    first, second, after = [
+        {r["table_name"]: r["row_count"] for r in c.collect()} for c in (*counts, later.row_counts())
+    ]
+    return spark.createDataFrame(
+        [(t, first[t], second[t], after[t]) for t in first],
+        "table_name string, rows_first bigint, rows_second bigint, rows_after bigint",
+    )
+
+
+def retry_quarantine(spark: SparkSession, data_dir: str, old_map: str = "events_v1_flat", new_map: str = "events_v3") -> DataFrame:
+    """Load all lines through an outdated field map, then try the quarantined ones with the current map."""
+    wh, lines, maps = new_warehouse(spark), _log_lines(spark, data_dir), _field_maps(spark, data_dir)
+    wh_mod.load_staging_events(wh, lines, maps, old_map)
+    return changes.retry_quarantine(wh, lines, maps, new_map)
+
+
 # ---------------------------------------------------------------------------- event reports
 
 

@@ -39,6 +39,11 @@ def staged_catalogue(records: DataFrame) -> DataFrame:
     ).select(*STAGING_SONGS.names)
 
 
+def staged_events(events: DataFrame) -> DataFrame:
+    """Events as the lenient reader delivers them, in staging_events types."""
+    return events.select(*[F.col(c.name).try_cast(c.dtype).alias(c.name) for c in STAGING_EVENTS.columns])
+
+
 def named_for_day(log_file: Column, day: str) -> Column:
     """True for event log files of one UTC date (YYYY-MM-DD), in whatever folder they lie."""
     return log_file.rlike(rf"(^|/){re.escape(day)}-[^/]*$")

@@ -233,7 +233,8 @@ class Warehouse:
         if spec and spec.identity and spec.identity not in df.columns:
             out = with_identity(out, spec.identity, next_identity(self.table(table), spec.identity))
         stored = [c for c in self.spark.table(self.name(table)).columns if c != "load_id"]
-        load = F.concat(F.lit(f"{load_id}@"), F.col(PART)) if parted else F.lit(load_id)
+        named = F.concat(F.lit(f"{load_id}@"), F.col(PART)) if parted else F.lit(None)
+        load = F.coalesce(named, F.lit(load_id))
         _WRITTEN_HERE.add(f"{self.root}/{table}/{load_id}")
         out.select(*stored, load.alias("load_id")).write.insertInto(self.name(table))
         # Row counts of the new partitions come from their Parquet footers.
@@ -277,7 +278,7 @@ class Warehouse:
         for table in [*(t.name for t in ALL_TABLES), *HOUSEKEEPING]:
             seen = self.loads(table)
             for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect():
-                load_id = r["partition"].split("=", 1)[1].replace("%3A", ":")
+                load_id = r["partition"].split("=", 1)[1]
                 if load_id in seen:
                     continue
                 path = f"{self.root}/{table}/{r['partition']}"
