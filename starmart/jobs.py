@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import churn, history, models, sketches, star, transitions
-from starmart.plans import catalogue_reports, changes, maintenance, reports, star_queries
+from starmart.plans import catalogue_reports, changes, listener_reports, maintenance, reports, star_queries, stored_answers
 from starmart.plans import warehouse as wh_mod
 from starmart.session import new_run_dir, read_source
 from starmart.sources import field_maps as fmaps
@@ -285,9 +285,49 @@ def retry_quarantine(spark: SparkSession, data_dir: str, old_map: str = "events_
     return changes.retry_quarantine(wh, lines, maps, new_map)
 
 
+def populate_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the star from the raw events and catalogue under its column rules; what was built, bad and written."""
+    return wh_mod.populate_star_strict(new_warehouse(spark), _events(spark, data_dir), _catalogue(spark, data_dir))
+
+
+def stored_star_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three star questions asked of the tables that two runs without a reset leave."""
+    wh = new_warehouse(spark)
+    _run(spark, data_dir, wh)
+    _run(spark, data_dir, wh)
+    return stored_answers.stored_star_answers(wh)
+
+
+def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh: empty a filled warehouse, open it anew and run the whole job again."""
+    wh = new_warehouse(spark)
+    before = _run(spark, data_dir, wh)
+    before = {r["table_name"]: r["row_count"] for r in before.collect()}
+    wh.reset()
+    opened = wh_mod.Warehouse(spark, wh.base, wh.buckets)
+    emptied = {r["table_name"]: r["row_count"] for r in opened.row_counts().collect()}
+    after = {r["table_name"]: r["row_count"] for r in _run(spark, data_dir, opened).collect()}
+    return spark.createDataFrame(
+        [(t, before[t], emptied[t], after[t]) for t in before],
+        "table_name string, rows_before bigint, rows_after_reset bigint, rows_after_load bigint",
+    )
+
+
 # ---------------------------------------------------------------------------- event reports
 
 
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listener_reports.peak_concurrent_plays(_events(spark, data_dir))
+
+
+def session_funnel_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listener_reports.session_funnel_ordered(_events(spark, data_dir), read_source(spark, data_dir, "web_events"))
+
+
+def listener_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listener_reports.listener_survival_curve(_events(spark, data_dir))
+
+
 def plays_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.plays_per_day(_events(spark, data_dir))
 
@@ -370,6 +410,10 @@ def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_reports.title_collisions(_catalogue(spark, data_dir))
 
 
+def canonical_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue_reports.canonical_songs(_catalogue(spark, data_dir), _events(spark, data_dir))
+
+
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_reports.top_artists(star_frames(spark, data_dir)["songplays"])
 

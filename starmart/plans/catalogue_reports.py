@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.components import linked_groups
 from starmart.functions.timeparts import epoch_ms_to_timestamp, utc_date, week_start
 from starmart.operators.skew import skew_safe_join
 from starmart.plans.reports import is_play, ranked_top
@@ -320,3 +321,29 @@ def fuzzy_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
         exact.alias("exact"),
     )
+
+
+def canonical_songs(records: DataFrame, events: DataFrame) -> DataFrame:
+    """One id for all catalogue entries of the same song, with the plays of all of them.
+
+    Entries belong together if they share a ``song_id``, or artist and title but for letter
+    case and outer blanks, directly or through others.  An event counts once for its group.
+    """
+
+    def name(artist: str, title: str):
+        plain = [F.lower(F.trim(F.col(c))) for c in (artist, title)]
+        return F.when(plain[0].isNotNull() & plain[1].isNotNull(), F.struct(plain[0].alias("artist"), plain[1].alias("title")))
+
+    entries = records.where(F.col("song_id").isNotNull()).select("song_id", name("artist_name", "title").alias("name")).distinct()
+    # A song without a usable name is linked to itself only.
+    own = F.struct(F.col("song_id").alias("artist"), F.lit(None).cast("string").alias("title"))
+    groups = linked_groups(entries.select(F.col("song_id").alias("node"), F.coalesce("name", own).alias("key")))
+    mapping = groups.select(F.col("node").alias("song_id"), F.col("first").alias("canonical_id"))
+    plays = events.select(name("artist", "song").alias("name")).where(F.col("name").isNotNull()).groupBy("name").agg(F.count("*").alias("plays"))
+    named = entries.join(mapping, "song_id").select("name", "canonical_id").distinct()
+    totals = plays.join(named, "name").groupBy("canonical_id").agg(F.sum("plays").alias("plays"))
+    sizes = mapping.groupBy("canonical_id").agg(F.count("*").alias("songs"))
+    return (
+        mapping.join(sizes, "canonical_id").join(totals, "canonical_id", "left")
+        .select("song_id", "canonical_id", "songs", F.coalesce("plays", F.lit(0)).alias("plays"))
+    )

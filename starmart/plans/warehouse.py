@@ -27,11 +27,13 @@ found and replaced without reading the others.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import star
@@ -93,13 +95,17 @@ class Warehouse:
             buckets = int(spark.conf.get(BUCKETS_CONF, spark.conf.get("spark.sql.shuffle.partitions")))
         self.buckets = buckets
         self._step_folders: list[str] = []
+        self._step_sees: dict[str, dict[str, int]] | None = None
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}'")
         self._create_tables(if_not_exists=True)
 
+    def _exists(self, folder: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def _generation(self) -> tuple[int, str | None]:
         """Number and folder of the latest reset, or (0, None) before the first."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{GENERATIONS}")
-        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+        if not self._exists(f"{self.base}/{GENERATIONS}"):
             return 0, None
         stored = self.spark.read.schema(GENERATION_SCHEMA).parquet(f"{self.base}/{GENERATIONS}")
         latest = stored.orderBy(F.desc("number"), "folder").first()
@@ -123,16 +129,19 @@ class Warehouse:
         )
 
     def _create_tables(self, if_not_exists: bool) -> None:
+        stored = self._exists(f"{self.root}/{COMMITS}")
         for spec in ALL_TABLES:
             self.spark.sql(self._ddl(spec, if_not_exists))
-            self._recover(spec.name)
+            if stored:
+                self._recover(spec.name)
         ine = "IF NOT EXISTS " if if_not_exists else ""
         for table, columns in HOUSEKEEPING.items():
             self.spark.sql(
                 f"CREATE TABLE {ine}{self.name(table)} ({columns}, load_id STRING) USING parquet "
                 f"PARTITIONED BY (load_id) LOCATION '{self.root}/{table}'"
             )
-            self._recover(table)
+            if stored:
+                self._recover(table)
         self.spark.sql(
             f"CREATE TABLE {ine}{self.name(COMMITS)} (run_id STRING, step STRING, table_name STRING, "
             f"load_id STRING, rows BIGINT, removed BOOLEAN, committed_at TIMESTAMP) USING parquet LOCATION '{self.root}/{COMMITS}'"
@@ -174,14 +183,22 @@ class Warehouse:
     def commits(self) -> DataFrame:
         return self.spark.table(self.name(COMMITS))
 
-    def loads(self, table: str) -> dict[str, int]:
-        """Rows of every load partition that readers see, by ``load_id``."""
+    def _visible(self) -> dict[str, dict[str, int]]:
+        """Rows of every load partition that readers see, by table and ``load_id``."""
         rows = (
-            self.commits().where(F.col("table_name") == table).groupBy("load_id")
+            self.commits().groupBy("table_name", "load_id")
             .agg(F.max("rows").alias("rows"), F.max(F.coalesce("removed", F.lit(False))).alias("removed"))
-            .where(~F.col("removed")).select("load_id", "rows").collect()
+            .where(~F.col("removed")).collect()
         )
-        return {r["load_id"]: r["rows"] for r in rows}
+        seen: dict[str, dict[str, int]] = {}
+        for r in rows:
+            seen.setdefault(r["table_name"], {})[r["load_id"]] = r["rows"]
+        return seen
+
+    def loads(self, table: str) -> dict[str, int]:
+        """Rows of a table's visible load partitions; within a step, those seen when it began."""
+        seen = self._visible() if self._step_sees is None else self._step_sees
+        return dict(seen.get(table, {}))
 
     def loaded(self, table: str, loads=None) -> DataFrame:
         """Visible rows with their ``load_id``, of all loads or the given ones."""
@@ -197,7 +214,7 @@ class Warehouse:
         return self.table(QUARANTINE).drop("tried_maps")
 
     def row_counts(self, tables=STEPS) -> DataFrame:
-        """(table_name, row_count) of committed rows, one aggregate per table."""
+        """(table_name, row_count) of visible rows, one aggregate per table."""
         parts = [self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in tables]
         out = parts[0]
         for p in parts[1:]:
@@ -311,12 +328,14 @@ class Warehouse:
             main = step.split(":")[-1]
             return StepResult(step, {t: counts[t] for t in sorted(counts, key=lambda t: t != main)}, True)
         load_id = f"{step.replace(':', '-')}-{uuid.uuid4().hex[:12]}"
+        self._step_sees = self._visible()
         try:
             written = {table: self.write_load(table, df, load_id) for table, df in outputs().items()}
             if before_commit is not None:
                 before_commit(step)
             self.commit(run_id, step, written, replaces or {})
         finally:
+            self._step_sees = None
             self.drop_scratch()
         return StepResult(step, {t: sum(loads.values()) for t, loads in written.items()}, False)
 
@@ -439,6 +458,44 @@ def populate_star(
     return wh.spark.createDataFrame(results, "table_name string, rows_written bigint")
 
 
+def breaks_rules(spec: TableSpec) -> Column:
+    """True for a row with NULL in a required column or a text over its width in UTF-8 bytes."""
+    rules = [F.col(c.name).isNull() for c in spec.columns if c.required and c.name != spec.identity]
+    rules += [F.coalesce(F.octet_length(c.name) > c.width, F.lit(False)) for c in spec.columns if c.width]
+    return reduce(Column.__or__, rules)
+
+
+def populate_star_strict(wh: Warehouse, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Fill the star under its column rules; the first table with a bad row is refused and ends the run.
+
+    Every table is built once and checked whole before a row is appended.  Tables behind
+    the refused one are checked but not filled.  The refused table and its bad rows per
+    column are logged.  Returns (table_name, rows_built, bad_rows, rows_written).
+    """
+    builders = {
+        "songplays": lambda: star.songplay_pairs(events, catalogue),
+        "users": lambda: star.build_users(events),
+        "songs": lambda: star.build_songs(catalogue),
+        "artists": lambda: star.build_artists(catalogue),
+        "time": lambda: star.build_time(events),
+    }
+    report, refused = [], None
+    for table, build in builders.items():
+        spec = BY_NAME[table]
+        rows = wh.scratch(build(), table)
+        bad = rows.where(breaks_rules(spec))
+        built, wrong = rows.count(), bad.count()
+        if wrong and refused is None:
+            refused = table
+            at_fault = bad.select([F.count_if(breaks_rules(replace(spec, columns=(c,)))).alias(c.name) for c in spec.columns if (c.required or c.width) and c.name != spec.identity])
+            logging.getLogger(__name__).warning("%s refused, bad rows per column: %s", table, at_fault.first().asDict())
+        if refused is None:
+            wh.run_step(uuid.uuid4().hex, table, lambda t=table, r=rows: {t: r})
+        wh.drop_scratch()
+        report.append((table, built, wrong, 0 if refused else built))
+    return wh.spark.createDataFrame(report, "table_name string, rows_built bigint, bad_rows bigint, rows_written bigint")
+
+
 def run_etl(
     wh: Warehouse,
     log_lines: DataFrame,

@@ -7,6 +7,7 @@ declared column type:
 * a missing path or a JSON null gives NULL;
 * for numeric columns empty text is NULL, other text that does not convert
   or is out of range is a *type* fault; decimals round half away from zero;
+* a whole JSON number fits an integer column however it is written (``2e2``);
 * text is kept exactly (case, blanks, Unicode; escapes decoded);
 * NULL in a required column is a *not_null* fault, and text longer in UTF-8
   bytes than the column's width is a *width* fault.
@@ -30,12 +31,25 @@ REJECT_COLUMNS = ["source", "location", "reason", "column_name"]
 FAULT_KINDS = ("type", "not_null", "width")
 
 
-def _convert(raw: Column, col, malformed: Column) -> dict[str, Column]:
+INTEGERS = ("short", "integer", "long")
+
+
+def _whole_number(raw: Column, found: Column, dtype) -> Column:
+    """A JSON number with a point or an exponent as an integer, NULL if it has a fraction or is text."""
+    exact = raw.try_cast("decimal(38,10)")
+    is_number = F.schema_of_variant(found).rlike("^(DOUBLE|FLOAT|DECIMAL)")
+    return F.when(raw.rlike("[.eE]") & is_number & (exact == F.floor(exact)), exact.try_cast(dtype))
+
+
+def _convert(raw: Column, col, malformed: Column, found: Column) -> dict[str, Column]:
     if col.dtype.typeName() == "string":
         value = raw
         type_fault = F.lit(False)
     else:
-        value = F.when(raw == "", F.lit(None)).otherwise(raw.try_cast(col.dtype)).cast(col.dtype)
+        number = raw.try_cast(col.dtype)
+        if col.dtype.typeName() in INTEGERS:
+            number = F.coalesce(number, _whole_number(raw, found, col.dtype))
+        value = F.when(raw == "", F.lit(None)).otherwise(number).cast(col.dtype)
         type_fault = F.coalesce(raw.isNotNull() & (raw != "") & value.isNull(), F.lit(False))
     null_fault = (value.isNull() & ~type_fault) if col.required else F.lit(False)
     if col.width is not None:
@@ -61,10 +75,13 @@ def stage_records(records: DataFrame, spec: TableSpec, paths: list[str], keep: l
     malformed = F.col("__malformed")
     # Extract each path once; conversions and checks then read plain strings.
     raws = records.select(
-        *keep, "rec_no", "__malformed",
+        *keep, "rec_no", "__malformed", "v",
         *[F.try_variant_get("v", p, "string").alias(f"__raw_{c.name}") for c, p in zip(spec.columns, paths)],
     )
-    conv = [(c, _convert(F.col(f"__raw_{c.name}"), c, malformed)) for c in spec.columns]
+    conv = [
+        (c, _convert(F.col(f"__raw_{c.name}"), c, malformed, F.try_variant_get("v", p, "variant")))
+        for c, p in zip(spec.columns, paths)
+    ]
     flags, values = [], []
     for c, d in conv:
         values.append(d["value"].alias(c.name))
@@ -104,16 +121,17 @@ def event_rejects(staged: DataFrame) -> DataFrame:
     """One row per bad non-blank line with its first fault.
 
     Malformed text comes first, then the first faulty column in staging order
-    over all records of the line.
+    over all records of the line, then the kind of fault.
 
     Only faulty records are shuffled, grouped by their line.
     """
     order = F.array(*[F.lit(c) for c in STAGING_EVENTS.names])
     place = F.coalesce(F.array_position(order, F.col("__fault.column_name")), F.lit(0)).alias("place")
+    kind = F.array_position(F.array(*[F.lit(k) for k in FAULT_KINDS]), F.col("__fault.reason")).alias("kind")
     return (
         staged.where(F.col("__fault").isNotNull())
         .groupBy("log_file", "line_no")
-        .agg(F.min_by("__fault", F.struct(place, F.col("rec_no"))).alias("f"))
+        .agg(F.min_by("__fault", F.struct(place, kind, F.col("rec_no"))).alias("f"))
         .select(
             F.col("log_file").alias("source"),
             F.col("line_no").cast("string").alias("location"),

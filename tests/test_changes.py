@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import changes, warehouse
+from starmart.plans.stored_answers import stored_star_answers
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_run_dir
 from starmart.streaming.warehouse_stream import stream_warehouse
 
-from tests.helpers import bag
+from tests.helpers import bag, duck_frames
 
 TABLES = warehouse.STEPS
 DAYS = ["2018-11-01", "2018-11-02", "2018-11-03"]
@@ -179,17 +180,25 @@ def test_merged_files_hold_the_same_rows(spark, lines, maps, songs):
     loads = {t: wh.loads(t) for t in TABLES}
     changes.compact(wh)
     assert {t: wh.loads(t) for t in TABLES} == loads
-    rows = wh.table("songplays").join(wh.table("songs"), "song_id")
-    assert rows.count() == 4 * sum(before["songs"][s] // 2 * n for s in before["songs"] for f, n in before["songplays"].items() if f[4] == s[0]) // 2
-
-
-def test_large_loads_are_split_by_size(spark, lines, maps, songs):
-    wh = new(spark)
-    for _ in range(2):
-        warehouse.run_etl(wh, lines, maps, songs)
-    before = bag(wh.table("time").collect()), bag(wh.table("songplays").collect())
-    changes.compact(wh, target_bytes=4000)
-    assert (bag(wh.table("time").collect()), bag(wh.table("songplays").collect())) == before
+    for t in ("songplays", "time"):  # as if these files were far over the target size
+        split = changes._merged(wh, t, list(loads[t]), changes.data_files(wh, t), 1000)
+        assert bag(split.drop("load_part").collect()) == before[t]
+        assert split.rdd.getNumPartitions() > len(changes.data_files(wh, t).collect())
+    check_stored_answers(wh, 10)
+
+
+def check_stored_answers(wh, k):
+    """The answers equal plain joins of the stored tables."""
+    stored = {t: wh.table(t).toPandas() for t in ("songplays", "users", "songs", "time")}
+    f, u, s, t = "FROM songplays f ", "JOIN users u USING (user_id) ", "JOIN songs s USING (song_id) ", "JOIN time t USING (start_time) "
+    want = duck_frames(stored, f"""
+        SELECT 'loyal', user_id, u.first_name, u.last_name, NULL, NULL, NULL, count(*) {f}{u} GROUP BY ALL UNION ALL
+        (SELECT 'slots', NULL, NULL, NULL, u.level, hour, title, count(*) AS n {f}{u}{s}{t} GROUP BY ALL ORDER BY n DESC, u.level, hour, title LIMIT {k})
+        UNION ALL SELECT 'cube', NULL, NULL, NULL, NULL, NULL, NULL, count(*) {f} UNION ALL
+        SELECT 'cube', NULL, NULL, NULL, NULL, NULL, title, count(*) {f}{s} GROUP BY ALL UNION ALL
+        SELECT 'cube', NULL, NULL, NULL, NULL, hour, NULL, count(*) {f}{t} GROUP BY ALL UNION ALL
+        SELECT 'cube', NULL, NULL, NULL, NULL, hour, title, count(*) {f}{s}{t} GROUP BY ALL""")
+    assert bag(stored_star_answers(wh, k).collect()) == bag(want)
 
 
 def test_a_run_is_taken_back_whole(spark, lines, maps, songs, loaded_once):
@@ -203,6 +212,11 @@ def test_a_run_is_taken_back_whole(spark, lines, maps, songs, loaded_once):
         changes.take_back(later, run)
         assert contents(wh) == loaded_once and bag(wh.table("songplays").collect()) == ids
     assert changes.last_run(later) != run
+    later.reset()
+    opened = Warehouse(spark, wh.base, 2)
+    assert all(opened.table(t).count() == 0 for t in TABLES)
+    warehouse.run_etl(opened, lines, maps, songs)
+    assert contents(opened) == loaded_once
 
 
 def test_quarantined_lines_are_tried_again(spark, maps):

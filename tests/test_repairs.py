@@ -10,7 +10,7 @@ from starmart.operators.sketches import sample_plays_per_listener
 from starmart.plans import maintenance
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_run_dir, read_source
-from starmart.sources import inventory
+from starmart.sources import inventory, staging
 
 
 def test_framing_accepts_only_whole_objects(spark):
@@ -31,6 +31,27 @@ def test_framing_accepts_only_whole_objects(spark):
     assert got == lines
 
 
+def test_whole_numbers_and_order_of_faults(spark):
+    """Made-up catalogue-free records that hold only a status and a time."""
+    paths = [f"$.{c}" for c in staging.STAGING_EVENTS.names]
+    rest = '"auth": "a", "item_in_session": 1, "method": "m", "page": "p", "session_id": 1'
+    lines = {
+        f'{{{rest}, "status": 2e2, "ts": 1.541086622104e12}}': None,
+        f'{{{rest}, "status": 200.0, "ts": 1}}': None,
+        f'{{{rest}, "status": 200.5, "ts": 1}}': ("type", "status"),
+        f'{{{rest}, "status": "2e2", "ts": 1}}': ("type", "status"),
+        f'{{{rest}, "status": 4e4, "ts": 1}}': ("type", "status"),
+        f'{{{rest}, "ts": 1}} {{{rest}, "status": 40000, "ts": 1}}': ("type", "status"),
+        f'{{{rest}, "status": 1}} {{{rest}, "ts": 1}}': ("not_null", "status"),
+    }
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "log_file string, line_no int, line string")
+    staged = staging.stage_events(table, paths)
+    rejects = {int(r["location"]): (r["reason"], r["column_name"]) for r in staging.event_rejects(staged).collect()}
+    assert [rejects.get(i) for i in range(len(lines))] == list(lines.values())
+    good = staging.valid_rows(staged, staging.STAGING_EVENTS).where("status = 200").select("ts").collect()
+    assert sorted(r["ts"] for r in good) == [1, 1541086622104]
+
+
 def test_keys_are_found_at_any_depth(spark):
     deep = {"end": 1}
     for level in range(11, 0, -1):
