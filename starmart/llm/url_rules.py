@@ -29,13 +29,17 @@ from starmart.operators.skew import replicate_if_small
 PREFIX_DIGITS = 8
 
 
+def _located(url: Column) -> Column:
+    """What follows the first ``://``; null without one."""
+    return F.when(url.contains("://"), F.substring(url, F.instr(url, "://") + 3, F.length(url)))
+
+
 def url_host(url: Column) -> Column:
-    rest = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
-    return F.coalesce(ascii_lower(rest), F.lit(""))
+    return F.coalesce(ascii_lower(F.regexp_extract(_located(url), "^[^/?#]*", 0)), F.lit(""))
 
 
 def url_path(url: Column) -> Column:
-    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(/[^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(_located(url), "^[^/?#]*(/[^?#]*)", 1), F.lit(""))
 
 
 def _host_suffixes(host: Column, depth: int) -> Column:
