@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -424,7 +425,9 @@ def weekly_song_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star_frames(spark, data_dir)
-    fact = star.build_songplays(_events(spark, data_dir), _catalogue(spark, data_dir))
+    stored = new_run_dir(spark, "checked-fact")  # every check reads the same fact
+    star.build_songplays(_events(spark, data_dir), _catalogue(spark, data_dir)).write.parquet(stored)
+    fact = spark.read.parquet(stored)
     return catalogue_reports.star_integrity_report(fact, s["users"], s["songs"], s["artists"], s["time"])
 
 
@@ -485,7 +488,8 @@ def merge_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "users-current")
     current = None
     for i, m in enumerate(months):
-        batch = events.where(F.date_trunc("month", "received_at") == F.lit(m))
+        after = (m.replace(day=1) + timedelta(days=32)).replace(day=1)
+        batch = events.where((F.col("received_at") >= F.lit(m)) & (F.col("received_at") < F.lit(after)))
         merged = history.merge_users_current(current, batch)
         path = f"{root}/v{i:04d}"
         merged.write.parquet(path)

@@ -74,7 +74,7 @@ USERS_LEVEL_HISTORY_SQL = """
 WITH e AS (
   SELECT CAST(user_id AS INTEGER) AS user_id, level, ts, received_at,
          LAG(level) OVER (PARTITION BY user_id ORDER BY ts, received_at) AS prev
-  FROM listen_events WHERE user_id <> ''),
+  FROM (SELECT * EXCLUDE (received_at), min(received_at) AS received_at FROM listen_events WHERE user_id <> '' GROUP BY ALL)),
 s AS (SELECT user_id, level, make_timestamp(ts * 1000) AS valid_from FROM e WHERE prev IS NULL OR prev <> level)
 SELECT user_id, level, valid_from,
        LEAD(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to,
@@ -86,12 +86,13 @@ FROM s
 def users_level_history(events: DataFrame) -> DataFrame:
     """One row per maximal stretch of a listener's events at one level.
 
-    Repeated deliveries sit next to their original in (ts, received_at)
-    order and carry the same level, so they never start a stretch.  The
-    stretch starts are few per listener; linking each to the next is a
+    Repeated deliveries are dropped first: one that arrives late could
+    otherwise come behind another event of its millisecond.  The stretch starts are few per listener; linking each to the next is a
     small window.
     """
-    ev = events.where(nonempty("user_id")).select(
+    once = [c for c in events.columns if c != "received_at"]
+    events = events.where(nonempty("user_id")).groupBy(*once).agg(F.min("received_at").alias("received_at"))
+    ev = events.select(
         F.col("user_id").try_cast("int").alias("user_id"), "level", "ts", "received_at"
     ).where(F.col("user_id").isNotNull())
     prev = with_previous(ev, ["user_id"], ["ts", "received_at"], ["level"])

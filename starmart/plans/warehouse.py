@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import star
-from starmart.operators.identity import next_identity, with_identity
+from starmart.operators.identity import with_identity
 from starmart.schemas import ALL_TABLES, BY_NAME, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from starmart.sources import field_maps as fmaps
 from starmart.sources import staging
@@ -144,7 +144,7 @@ class Warehouse:
                 self._recover(table)
         self.spark.sql(
             f"CREATE TABLE {ine}{self.name(COMMITS)} (run_id STRING, step STRING, table_name STRING, "
-            f"load_id STRING, rows BIGINT, removed BOOLEAN, committed_at TIMESTAMP) USING parquet LOCATION '{self.root}/{COMMITS}'"
+            f"load_id STRING, rows BIGINT, removed BOOLEAN, last_key BIGINT, committed_at TIMESTAMP) USING parquet LOCATION '{self.root}/{COMMITS}'"
         )
 
     def _recover(self, table: str) -> None:
@@ -238,6 +238,11 @@ class Warehouse:
             return df.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
         return df
 
+    def _next_key(self, table: str) -> int:
+        """First free identity value; each commit notes the last one it used."""
+        last = self.commits().where(F.col("table_name") == table).agg(F.max("last_key")).first()[0]
+        return 0 if last is None else last + 1
+
     def write_load(self, table: str, df: DataFrame, load_id: str, arranged: bool = False) -> dict[str, int]:
         """Write rows to new partitions that no reader sees yet; rows by ``load_id``.
 
@@ -248,7 +253,7 @@ class Warehouse:
         parted = PART in df.columns
         out = df if arranged else self._laid_out(df, spec)
         if spec and spec.identity and spec.identity not in df.columns:
-            out = with_identity(out, spec.identity, next_identity(self.table(table), spec.identity))
+            out = with_identity(out, spec.identity, self._next_key(table))
         stored = [c for c in self.spark.table(self.name(table)).columns if c != "load_id"]
         named = F.concat(F.lit(f"{load_id}@"), F.col(PART)) if parted else F.lit(None)
         load = F.coalesce(named, F.lit(load_id))
@@ -339,12 +344,16 @@ class Warehouse:
             self.drop_scratch()
         return StepResult(step, {t: sum(loads.values()) for t, loads in written.items()}, False)
 
+    def _last_key(self, table: str, load_id: str) -> int | None:
+        key = BY_NAME[table].identity if table in BY_NAME else None
+        return self.loaded(table, [load_id]).agg(F.max(key)).first()[0] if key else None
+
     def commit(self, run_id: str, step: str, written: dict[str, dict[str, int]], replaced: dict[str, list[str]]) -> None:
         """Show the written loads to readers and hide the replaced ones, at once."""
-        log = [(run_id, step, t, load, n, False) for t, loads in written.items() for load, n in loads.items()]
-        log += [(run_id, step, t, load, 0, True) for t, loads in replaced.items() for load in loads]
+        log = [(run_id, step, t, load, n, False, self._last_key(t, load)) for t, loads in written.items() for load, n in loads.items()]
+        log += [(run_id, step, t, load, 0, True, None) for t, loads in replaced.items() for load in loads]
         rows = self.spark.createDataFrame(
-            log, "run_id string, step string, table_name string, load_id string, rows bigint, removed boolean"
+            log, "run_id string, step string, table_name string, load_id string, rows bigint, removed boolean, last_key bigint"
         ).withColumn("committed_at", F.current_timestamp())
         # One file, so that everything in it becomes visible together.
         rows.coalesce(1).write.insertInto(self.name(COMMITS))

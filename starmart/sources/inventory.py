@@ -41,37 +41,36 @@ def parsed_objects(log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
     )
 
 
-def _children(parents: DataFrame) -> DataFrame:
-    """Keys of the object values in ``parents`` (columns source, oid, path, value)."""
-    as_map = F.try_variant_get("value", "$", "map<string,variant>")
-    return parents.select(
-        "source", "oid", "path", F.explode(as_map).alias("key", "child")
-    ).select(
-        "source",
-        "oid",
-        F.when(F.col("path") == "", F.col("key")).otherwise(F.concat_ws(".", "path", "key")).alias("path"),
-        F.col("child").alias("value"),
-    )
+def _inside(parents: DataFrame) -> DataFrame:
+    """Members of the objects and arrays in ``parents``; ``is_key`` tells keys from array elements.
+
+    An element keeps the path of its array.
+    """
+    value, entry = F.col("value"), "array<struct<key: string, value: variant>>"
+    keys = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")).cast(entry)
+    elements = F.transform(
+        F.try_variant_get(value, "$", "array<variant>"), lambda v: F.struct(F.lit(None).cast("string").alias("key"), v.alias("value"))
+    ).cast(entry)
+    found = F.when(json_type(value) == "object", keys).when(json_type(value) == "array", elements)
+    path = F.when(F.col("m.key").isNull(), F.col("path")).when(F.col("path") == "", F.col("m.key")).otherwise(F.concat_ws(".", "path", "m.key"))
+    members = parents.select("source", "oid", "path", F.explode(found).alias("m"))
+    return members.select("source", "oid", path.alias("path"), F.col("m.value").alias("value"), F.col("m.key").isNotNull().alias("is_key"))
 
 
 def key_occurrences(objects: DataFrame) -> DataFrame:
-    """(source, oid, path, value) for every key at any depth of every object.
+    """(source, oid, path, value) for every key at any depth of every object, objects in arrays included.
 
     Each level is checkpointed to the shared checkpoint folder, which fixes
     the object ids and keeps the plan of deep levels short.
     """
     ensure_checkpoint_dir(objects.sparkSession)
     level = objects.select("source", F.monotonically_increasing_id().alias("oid"), F.lit("").alias("path"), F.col("v").alias("value"))
-    level = level.checkpoint()
-    levels = []
+    level, levels = level.checkpoint(), []
     while True:
-        level = _children(level).checkpoint()
-        levels.append(level)
-        nested = level.where(json_type(F.col("value")) == "object")
-        if nested.limit(1).count() == 0:
-            break
-        level = nested
-    return reduce(DataFrame.unionByName, levels)
+        level = _inside(level).checkpoint()
+        levels.append(level.where("is_key").drop("is_key"))
+        if level.where(json_type(F.col("value")).isin("object", "array")).isEmpty():
+            return reduce(DataFrame.unionByName, levels)
 
 
 def used_event_keys(event_paths: list[str]) -> set[str]:

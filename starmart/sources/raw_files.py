@@ -14,7 +14,7 @@ silently skipped).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LIST_SOURCE_FILES_SQL = """
@@ -41,17 +41,17 @@ def read_log_lines(spark: SparkSession, location: str) -> DataFrame:
     """Log lines from a Parquet table, or from every text file under a prefix."""
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(location).select("log_file", "line_no", "line")
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("wholetext", True)
-        .text(location)
-        .select(F.col("_metadata.file_path").alias("log_file"), F.col("value").alias("body"))
-    )
-    # A trailing newline ends the last line rather than starting an empty one.
-    lines = F.split(F.regexp_replace("body", r"\n$", ""), "\n")
-    return files.select("log_file", F.posexplode(lines).alias("pos", "line")).select(
-        "log_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    meta = F.col("_metadata")
+    lines = (
+        spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(location)
+        .select(meta["file_path"].alias("log_file"), meta["file_block_start"].alias("block"), F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
     )
+    # A large file is read in blocks by several tasks: number the lines of each block, and
+    # start behind those of the blocks before it.
+    blocks = lines.groupBy("log_file", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("log_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("log_file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["log_file", "block"]).select("log_file", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:

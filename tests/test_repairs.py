@@ -1,16 +1,18 @@
 """Hand-made bad input and interrupted runs."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.jsonframe import explode_records, frame_records
+from starmart.operators.history import users_level_history
 from starmart.operators.sketches import sample_plays_per_listener
 from starmart.plans import maintenance
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_run_dir, read_source
-from starmart.sources import inventory, staging
+from starmart.sources import inventory, raw_files, staging
 
 
 def test_framing_accepts_only_whole_objects(spark):
@@ -57,8 +59,11 @@ def test_keys_are_found_at_any_depth(spark):
     for level in range(11, 0, -1):
         deep = {f"k{level}": deep}
     logs = spark.createDataFrame([(json.dumps(deep),)], "line string")
-    songs = spark.createDataFrame([], "body string")
-    paths = {r["path"] for r in inventory.key_occurrences(inventory.parsed_objects(logs, songs)).collect()}
+    songs = spark.createDataFrame([('{"a": [1, [{"b": {"c": [{"d": 1}, {"d": 2}]}}], {"b": 2}]}',), ('{"a": 1}',)], "body string")
+    found = inventory.key_occurrences(inventory.parsed_objects(logs, songs))
+    in_arrays = found.where("source = 'song'").groupBy("path").agg(F.count_distinct("oid")).collect()
+    assert {tuple(r) for r in in_arrays} == {("a", 2), ("a.b", 1), ("a.b.c", 1), ("a.b.c.d", 1)}
+    paths = {r["path"] for r in found.where("source = 'log'").collect()}
     assert len(paths) == 12 and max(paths, key=len).endswith("k11.end")
 
 
@@ -92,3 +97,27 @@ def test_sample_survives_a_repartition(spark, small_dir):
     events = read_source(spark, small_dir, "listen_events")
     one, other = (sample_plays_per_listener(e, k=3).collect() for e in (events, events.repartition(7)))
     assert sorted(one, key=str) == sorted(other, key=str) and one
+
+
+def test_late_copies_start_no_stretch(spark):
+    rows = [("1", "free", 1, 1), ("1", "paid", 1, 2), ("1", "free", 1, 3)]  # the last repeats the first
+    events = spark.createDataFrame(rows, "user_id string, level string, ts long, received_at int")
+    assert sorted(r["level"] for r in users_level_history(events).collect()) == ["free", "paid"]
+
+
+def test_lines_of_large_files_keep_their_numbers(spark):
+    folder = new_run_dir(spark, "blocks").removeprefix("file:")
+    os.makedirs(f"{folder}/a")
+    texts = [f"line {i}" * (i % 7) for i in range(3000)]  # empty lines, too
+    for name, end in (("a/x.json", "\n"), ("y.json", "")):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(texts) + end)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = raw_files.read_log_lines(spark, folder)
+        got = lines.orderBy("log_file", "line_no").collect()
+        assert spark.read.text(f"{folder}/y.json").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r["line_no"], r["line"]) for r in got] == 2 * list(enumerate(texts, 1))
