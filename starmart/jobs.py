@@ -264,6 +264,13 @@ def incremental_catalogue_load(spark: SparkSession, data_dir: str, first_new_pat
     return changes.load_catalogue_delivery(wh, files.where(F.col("path") >= first_new_path), maps)
 
 
+def sync_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job, then bring the warehouse in line with the current catalogue records."""
+    wh = new_warehouse(spark)
+    _run(spark, data_dir, wh)
+    return changes.sync_catalogue(wh, _catalogue(spark, data_dir))
+
+
 def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job twice and take the second run back; rows per table at each point."""
     wh = new_warehouse(spark)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import star
+from starmart.operators.identity import with_identity
 from starmart.plans.warehouse import (
     LOADED_FILES,
     PART,
@@ -240,6 +241,84 @@ def erase_listeners(wh: Warehouse, listeners: DataFrame, before_commit: Callable
     )
 
 
+# ------------------------------------------------------------------ a corrected catalogue
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that are not held equally often, with ``n_old`` and ``n_new``."""
+    counts = [F.sum(c).alias(c) for c in ("n_old", "n_new")]
+    rows = old.withColumns({"n_old": F.lit(1), "n_new": F.lit(0)}).unionByName(new.withColumns({"n_old": F.lit(0), "n_new": F.lit(1)}))
+    return rows.groupBy(*new.columns).agg(*counts).where("n_old != n_new")
+
+
+def _copies(rows: DataFrame, n: str) -> DataFrame:
+    """Every row as often as the expression ``n`` says."""
+    return rows.withColumn("__copy", F.explode(F.expr(f"array_repeat(0, int({n}))"))).drop("__copy", "n_old", "n_new")
+
+
+def _fact_differences(wh: Warehouse, changed: DataFrame) -> DataFrame:
+    """Facts that a changed catalogue row gave or now gives, by how often they are held too many or too few times.
+
+    Only events that match a changed row are paired; the other facts are the same before and after.
+    """
+    events = wh.table("staging_events")
+    old, new = (star.songplay_pairs(events, _copies(changed, n)) for n in ("n_old", "n_new"))
+    return _differences(old, new)
+
+
+def sync_catalogue(wh: Warehouse, records: DataFrame, before_commit: Callable[[str], None] | None = None) -> DataFrame:
+    """Bring staging and star in line with ``records``, the whole current catalogue.
+
+    Records are converted and checked as catalogue files are; bad ones go to the
+    quarantine, once, and count as absent.  Rows that are equal before and after stay as
+    they are, and such facts keep their ids.  All tables change at once.
+
+    Returns (table_name, rows_before, rows_removed, rows_added, rows_after).
+    """
+    tables = ("staging_songs", "songs", "artists", "songplays")
+    before = _table_rows(wh, tables)
+    replaced: dict[str, list[str]] = {}
+    changes: dict[str, tuple[int, int]] = {}
+
+    def outputs():
+        named = F.concat(F.lit("song_records/"), F.col("song_id")).alias("path")
+        staged = staging.stage_songs(records.select(named, F.to_json(F.struct(*STAGING_SONGS.names)).alias("body")))
+        staged = wh.scratch(staged.select("path", "rec_no", *STAGING_SONGS.names, "__fault"), "catalogue")
+        valid = staging.valid_rows(staged, STAGING_SONGS)
+        wanted = {"staging_songs": valid, "songs": star.build_songs(valid), "artists": star.build_artists(valid)}
+        rejects = song_quarantine(staged)
+        keys = ["target", "source", "location", "reason", "column_name"]
+        out = {QUARANTINE: matching(rejects, wh.table(QUARANTINE).select(*keys), "left_anti")}
+        differences = {t: wh.scratch(_differences(wh.table(t), rows), f"{t}-changes") for t, rows in wanted.items()}
+        differences["songplays"] = wh.scratch(_fact_differences(wh, differences["staging_songs"]), "fact-changes")
+        for table, rows in differences.items():
+            removed, added = (F.coalesce(F.sum(F.greatest(F.lit(0), F.expr(e))), F.lit(0)) for e in ("n_old - n_new", "n_new - n_old"))
+            changes[table] = tuple(rows.agg(removed, added).first())
+            if changes[table] == (0, 0):
+                continue
+            if table != "songplays":
+                gone, new = rows.where("n_old > 0").drop("n_old", "n_new"), _copies(rows, "n_new")
+            else:
+                facts = rows.drop("n_old", "n_new").columns
+                same = Window.partitionBy(*facts).orderBy("songplay_id")
+                surplus = rows.where("n_old > n_new").select(*[F.col(c).alias(f"__{c}") for c in facts], (F.col("n_old") - F.col("n_new")).alias("surplus"))
+                held = wh.table(table).join(surplus, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in facts])
+                gone = held.withColumn("place", F.row_number().over(same)).where("place <= surplus").select("songplay_id")
+                gone = wh.scratch(gone, "surplus-facts")
+                new = wh.scratch(with_identity(_copies(rows, "n_new - n_old"), "songplay_id", wh.next_key(table)), "new-facts")
+            kept = _rewrite(wh, table, gone, replaced)
+            out[table] = kept[table].unionByName(new, allowMissingColumns=True) if kept else new
+        return out
+
+    wh.run_step(uuid.uuid4().hex, "catalogue_sync", outputs, before_commit, replaced)
+    wh.remove_unused()
+    after = _table_rows(wh, tables)
+    return wh.spark.createDataFrame(
+        [(t, before[t], *changes[t], after[t]) for t in tables],
+        "table_name string, rows_before bigint, rows_removed bigint, rows_added bigint, rows_after bigint",
+    )
+
+
 # ------------------------------------------------------------------ runs taken back
 
 

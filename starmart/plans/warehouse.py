@@ -238,7 +238,7 @@ class Warehouse:
             return df.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
         return df
 
-    def _next_key(self, table: str) -> int:
+    def next_key(self, table: str) -> int:
         """First free identity value; each commit notes the last one it used."""
         last = self.commits().where(F.col("table_name") == table).agg(F.max("last_key")).first()[0]
         return 0 if last is None else last + 1
@@ -253,7 +253,7 @@ class Warehouse:
         parted = PART in df.columns
         out = df if arranged else self._laid_out(df, spec)
         if spec and spec.identity and spec.identity not in df.columns:
-            out = with_identity(out, spec.identity, self._next_key(table))
+            out = with_identity(out, spec.identity, self.next_key(table))
         stored = [c for c in self.spark.table(self.name(table)).columns if c != "load_id"]
         named = F.concat(F.lit(f"{load_id}@"), F.col(PART)) if parted else F.lit(None)
         load = F.coalesce(named, F.lit(load_id))

@@ -201,6 +201,31 @@ def check_stored_answers(wh, k):
     assert bag(stored_star_answers(wh, k).collect()) == bag(want)
 
 
+def test_corrected_catalogue_changes_only_what_differs(spark, lines, maps, songs):
+    wh, fresh = new(spark), new(spark)
+    warehouse.run_etl(wh, lines, maps, songs)
+    ids = {r["songplay_id"]: tuple(r)[1:] for r in wh.table("songplays").collect()}
+    bodies = [song(1, "A", "x"), song(2, "A", "x", year=1999), song(3, "B", "y1"), song(4, "B", "y1"), song(6, "A", "x"), song(7, "A", None)]
+    fields = "song_id string, num_songs int, title string, artist_id string, artist_name string, artist_location string, " \
+        "artist_latitude double, artist_longitude double, year int, duration double"
+    records = spark.createDataFrame([(b,) for b in bodies], "body string").select(F.from_json("body", fields).alias("r")).select("r.*")
+    with pytest.raises(Stop):
+        changes.sync_catalogue(wh, records, before_commit=stop)
+    report = {r[0]: tuple(r)[1:] for r in changes.sync_catalogue(wh, records).collect()}
+    files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "path string, body string")
+    warehouse.run_etl(fresh, lines, maps, files)
+    got, want = contents(wh), contents(fresh)
+    assert {t: got[t] for t in TABLES} == {t: want[t] for t in TABLES} and unique_ids(wh)
+    assert report["staging_songs"] == (6, 3, 2, 5) and report["songs"][1:3] == (2, 2)
+    now = {r["songplay_id"]: tuple(r)[1:] for r in wh.table("songplays").collect()}
+    stayed = ids.keys() & now.keys()
+    assert all(ids[i] == now[i] for i in stayed)
+    assert report["songplays"] == (len(ids), len(ids) - len(stayed), len(now) - len(stayed), len(now))
+    assert len(ids) - len(stayed) == (bag(ids.values()) - bag(now.values())).total()
+    again = changes.sync_catalogue(wh, records).collect()
+    assert all(r["rows_removed"] == r["rows_added"] == 0 for r in again) and contents(wh) == got
+
+
 def test_a_run_is_taken_back_whole(spark, lines, maps, songs, loaded_once):
     wh = new(spark)
     warehouse.run_etl(wh, lines, maps, songs)
