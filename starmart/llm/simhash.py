@@ -137,6 +137,6 @@ def simhash_groups(
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is the smallest of its group, columns unchanged."""
+    """Rows of ``docs`` whose id is the smallest of its group, columns unchanged; rows without an id stay."""
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    return docs.join(kept, id_col, "left_semi").select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))

@@ -45,6 +45,9 @@ def test_one_document_of_each_group_stays(spark, texts):
     ids = {r["doc_id"] for r in kept.collect()}
     assert kept.columns == docs.columns
     assert 0 in ids and not ids & {30, 31}  # exact copies of the first text
+    unnamed = docs.limit(2).selectExpr("bigint(null) as doc_id", "text", "component_id")
+    docs = docs.unionByName(unnamed)
+    assert simhash.keep_one_per_group(docs, simhash.simhash_groups(docs)).where("doc_id is null").count() == 2
 
 
 def cut_by_hand(texts):
