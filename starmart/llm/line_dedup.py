@@ -22,6 +22,8 @@ repeat a ``doc_id`` are read as one document; other columns are kept as they are
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ from starmart.operators.skew import replicate_if_small
 LEAST_SIMILARITY = 0.75
 """Below this, near copies need not share any two neighbouring words."""
 
+KEY_PASSES = 4
+"""Parts in which the keys of all lines are compared; more parts need less disk at a time."""
+
 
 def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
@@ -76,16 +81,21 @@ def _allowed(similarity: float, a: str, b: str) -> Column:
 
 
 def _shared_keys(lines: DataFrame, classes: DataFrame, tables: RunTables) -> DataFrame:
-    """``(key, class, length, centre, centre_length)`` of lines that share a key with another line.
+    """``(key, class, length, centre, centre_length)`` of lines that share a key with a smaller class.
 
-    The centre is the smallest class with the same key.
+    The centre is the smallest class with the same key.  The keys are taken in
+    ``KEY_PASSES`` parts one after the other, because far more keys are looked at than are shared.
     """
-    keys = lines.select("class", "length", F.explode("keys").alias("key"))
-    first = keys.groupBy("key").agg(F.min("class").alias("centre"), F.max("class").alias("last"))
-    centres = tables.keep(first.where("centre < last").drop("last"), "centres")
     of_centre = classes.select(F.col("class").alias("centre"), F.col("length").alias("centre_length"))
-    shared = keys.join(replicate_if_small(centres), "key").distinct()
-    return tables.keep(shared.join(of_centre, "centre"), "shared-keys")
+    parts = []
+    for part in range(KEY_PASSES):
+        keys = lines.select("class", "length", F.explode("keys").alias("key")).where(F.pmod("key", F.lit(KEY_PASSES)) == part)
+        first = keys.groupBy("key").agg(F.min("class").alias("centre"), F.max("class").alias("last"))
+        centres = tables.keep(first.where("centre < last").drop("last"), "centres")
+        shared = keys.join(replicate_if_small(centres), "key").where(F.col("class") != F.col("centre")).distinct()
+        parts.append(tables.keep(shared.join(of_centre, "centre"), "shared-keys"))
+        tables.drop(centres)
+    return reduce(DataFrame.unionAll, parts)
 
 
 def _may_match(similarity: float, length_a: str, length_b: str) -> Column:
@@ -95,7 +105,7 @@ def _may_match(similarity: float, length_a: str, length_b: str) -> Column:
 def _pairs_with_centres(shared: DataFrame, similarity: float) -> DataFrame:
     """Candidates ``(u, v)``: each line with the centres of its keys."""
     fitting = _may_match(similarity, "length", "centre_length")
-    return shared.where((F.col("class") != F.col("centre")) & fitting).select(F.col("class").alias("u"), F.col("centre").alias("v")).distinct()
+    return shared.where(fitting).select(F.col("class").alias("u"), F.col("centre").alias("v")).distinct()
 
 
 def _pairs_across_groups(shared: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
@@ -111,9 +121,8 @@ def _pairs_across_groups(shared: DataFrame, groups: DataFrame, similarity: float
         shared.join(of_line, "class", "left")
         .join(of_centre, "centre", "left")
         .select(
-            "key", "class", "length", "centre", F.coalesce("group", "class").alias("group"), F.coalesce("centre_group", "centre").alias("centre_group")
+            "key", "class", "length", F.coalesce("group", "class").alias("group"), F.coalesce("centre_group", "centre").alias("centre_group")
         )
-        .where(F.col("class") != F.col("centre"))
     )
     outside = grouped.where(F.col("group") != F.col("centre_group")).select("key", *[F.col(c).alias(f"{c}_a") for c in ("class", "length", "group")])
     met = outside.join(grouped, "key").where((F.col("group_a") != F.col("group")) & _may_match(similarity, "length_a", "length"))
@@ -133,7 +142,10 @@ def _similar_enough(
         texts.select(F.col("class").alias("v"), F.col("codes").alias("b")), "v"
     )
     sized = both.withColumns({"m": F.length("a"), "n": F.length("b")}).withColumn("allowed", _allowed(similarity, "m", "n"))
-    return sized.where(F.expr("levenshtein(a, b, allowed)") >= 0).select("u", "v")
+    links = tables.keep(sized.where(F.expr("levenshtein(a, b, allowed)") >= 0).select("u", "v"), "links")
+    tables.drop(places)
+    tables.drop(texts)
+    return links
 
 
 def drop_repeated_lines(
@@ -151,7 +163,9 @@ def drop_repeated_lines(
 
     def verified(pairs: DataFrame) -> DataFrame:
         stored = tables.keep(pairs, "candidates")
-        return tables.keep(_similar_enough(stored, classes, docs, similarity, id_col, text_col, tables), "links")
+        links = _similar_enough(stored, classes, docs, similarity, id_col, text_col, tables)
+        tables.drop(stored)
+        return links
 
     links = verified(_pairs_with_centres(shared, similarity))
     groups = connected_components(links, tables)
@@ -166,6 +180,7 @@ def drop_repeated_lines(
     )
     cut = lines.select("doc", "line_no").distinct().join(kept, ["doc", "line_no"], "left").where(F.col("stays").isNull())
     cuts = tables.keep(cut.groupBy("doc").agg(F.array_sort(F.collect_list("line_no")).alias("cut")), "cuts")
+    tables.drop_all_but(cuts)
     return _without(docs, cuts.withColumnRenamed("doc", id_col), id_col, text_col)
 
 

@@ -33,6 +33,7 @@ class RunTables:
         self.spark = spark
         self.root = new_run_dir(spark, label)
         self._count = 0
+        self._stored: set[str] = set()
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return the stored table; its shuffle files go at once."""
@@ -42,12 +43,22 @@ class RunTables:
             df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         table._run_path = path
+        self._stored.add(path)
         return table
 
     def drop(self, table: DataFrame) -> None:
         """Delete a table that this run wrote and no longer reads."""
         path = getattr(table, "_run_path", None)
-        if path is None or not path.startswith(self.root + "/"):
+        if path not in self._stored:
             raise ValueError("only tables kept by this run can be dropped")
+        self._delete(path)
+
+    def drop_all_but(self, *tables: DataFrame) -> None:
+        """Delete every table that this run wrote, except those given."""
+        for path in self._stored - {t._run_path for t in tables}:
+            self._delete(path)
+
+    def _delete(self, path: str) -> None:
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+        self._stored.discard(path)
