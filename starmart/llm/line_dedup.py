@@ -14,6 +14,8 @@ both lines.  Long word pairs come first, because few lines share them.
 Lines that share a word pair are first compared with one of them, the centre.
 Only lines that this leaves in different groups are then compared with each
 other, so the work does not grow with the square of a group of near copies.
+Before two texts are fetched, 64 bits of each line are compared: every word
+flips one bit, so ``d`` edits leave at most ``2 d`` bits different.
 
 Defined cases: a null text stays null; a line without letters or digits is
 never a copy; a text may lose all its lines and is then empty; rows that
@@ -53,9 +55,9 @@ def _in_order(a: Column, b: Column) -> Column:
 
 
 def line_table(docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, line_no, class, length, keys)`` of every line that has a word.
+    """``(doc, line_no, class, length, bits, keys)`` of every line that has a word.
 
-    ``length`` counts words; near copies have one of their ``keys`` in common.
+    ``length`` counts words; near copies have one of their ``keys`` in common and few different ``bits``.
     """
     plain = _lines(docs, id_col, text_col).select("doc", "line_no", normalised(F.col("line")).alias("plain")).where("plain <> ''")
     words = plain.select("doc", "line_no", F.xxhash64("plain").alias("class"), F.split("plain", " ").alias("words"))
@@ -65,7 +67,9 @@ def line_table(docs: DataFrame, similarity: float, id_col: str, text_col: str) -
     edits = F.floor((1 - similarity) * (length + 1) + F.lit(1e-9)).cast("int")
     first = F.slice(F.sort_array(F.array_distinct(pairs)), 1, 2 * edits + 1)
     keys = F.when(edits > 0, first).otherwise(F.array().cast("array<bigint>"))
-    return words.select("doc", "line_no", "class", length.alias("length"), keys.alias("keys"))
+    one = F.lit(1).cast("long")
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda so_far, w: so_far.bitwiseXOR(F.call_function("shiftleft", one, F.hash(w))))
+    return words.select("doc", "line_no", "class", length.alias("length"), bits.alias("bits"), keys.alias("keys"))
 
 
 def _word_codes(line: Column) -> Column:
@@ -80,32 +84,35 @@ def _allowed(similarity: float, a: str, b: str) -> Column:
     return F.floor((1 - similarity) * F.greatest(a, b) + F.lit(1e-9)).cast("int")
 
 
-def _shared_keys(lines: DataFrame, classes: DataFrame, tables: RunTables) -> DataFrame:
-    """``(key, class, length, centre, centre_length)`` of lines that share a key with a smaller class.
+def _may_match(similarity: float, a: str, b: str) -> Column:
+    """Whether lengths and bits allow two lines to be near copies; ``a`` and ``b`` end the column names."""
+    allowed = _allowed(similarity, f"length{a}", f"length{b}")
+    differing = F.bit_count(F.col(f"bits{a}").bitwiseXOR(F.col(f"bits{b}")))
+    return (F.abs(F.col(f"length{a}") - F.col(f"length{b}")) <= allowed) & (differing <= 2 * allowed)
 
-    The centre is the smallest class with the same key.  The keys are taken in
-    ``KEY_PASSES`` parts one after the other, because far more keys are looked at than are shared.
+
+def _shared_keys(lines: DataFrame, classes: DataFrame, similarity: float, tables: RunTables) -> DataFrame:
+    """``(key, class, length, bits, centre, fits)`` of lines that share a key with a smaller class.
+
+    The centre is the smallest class with the same key; ``fits`` tells whether the two may be near copies.
+    The keys are taken in ``KEY_PASSES`` parts one after the other, because far more keys are looked at than are shared.
     """
-    of_centre = classes.select(F.col("class").alias("centre"), F.col("length").alias("centre_length"))
+    of_centre = classes.select(F.col("class").alias("centre"), F.col("length").alias("length_c"), F.col("bits").alias("bits_c"))
     parts = []
     for part in range(KEY_PASSES):
-        keys = lines.select("class", "length", F.explode("keys").alias("key")).where(F.pmod("key", F.lit(KEY_PASSES)) == part)
+        keys = lines.select("class", "length", "bits", F.explode("keys").alias("key")).where(F.pmod("key", F.lit(KEY_PASSES)) == part)
         first = keys.groupBy("key").agg(F.min("class").alias("centre"), F.max("class").alias("last"))
         centres = tables.keep(first.where("centre < last").drop("last"), "centres")
         shared = keys.join(replicate_if_small(centres), "key").where(F.col("class") != F.col("centre")).distinct()
-        parts.append(tables.keep(shared.join(of_centre, "centre"), "shared-keys"))
+        rated = shared.join(of_centre, "centre").withColumn("fits", _may_match(similarity, "", "_c"))
+        parts.append(tables.keep(rated.drop("length_c", "bits_c"), "shared-keys"))
         tables.drop(centres)
     return reduce(DataFrame.unionAll, parts)
 
 
-def _may_match(similarity: float, length_a: str, length_b: str) -> Column:
-    return F.abs(F.col(length_a) - F.col(length_b)) <= _allowed(similarity, length_a, length_b)
-
-
-def _pairs_with_centres(shared: DataFrame, similarity: float) -> DataFrame:
+def _pairs_with_centres(shared: DataFrame) -> DataFrame:
     """Candidates ``(u, v)``: each line with the centres of its keys."""
-    fitting = _may_match(similarity, "length", "centre_length")
-    return shared.where(fitting).select(F.col("class").alias("u"), F.col("centre").alias("v")).distinct()
+    return shared.where("fits").select(F.col("class").alias("u"), F.col("centre").alias("v")).distinct()
 
 
 def _pairs_across_groups(shared: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
@@ -121,11 +128,11 @@ def _pairs_across_groups(shared: DataFrame, groups: DataFrame, similarity: float
         shared.join(of_line, "class", "left")
         .join(of_centre, "centre", "left")
         .select(
-            "key", "class", "length", F.coalesce("group", "class").alias("group"), F.coalesce("centre_group", "centre").alias("centre_group")
+            "key", "class", "length", "bits", F.coalesce("group", "class").alias("group"), F.coalesce("centre_group", "centre").alias("centre_group")
         )
     )
-    outside = grouped.where(F.col("group") != F.col("centre_group")).select("key", *[F.col(c).alias(f"{c}_a") for c in ("class", "length", "group")])
-    met = outside.join(grouped, "key").where((F.col("group_a") != F.col("group")) & _may_match(similarity, "length_a", "length"))
+    outside = grouped.where(F.col("group") != F.col("centre_group")).select("key", *[F.col(c).alias(f"{c}_a") for c in ("class", "length", "bits", "group")])
+    met = outside.join(grouped, "key").where((F.col("group_a") != F.col("group")) & _may_match(similarity, "_a", ""))
     return met.select(F.least("class_a", "class").alias("u"), F.greatest("class_a", "class").alias("v")).distinct()
 
 
@@ -157,9 +164,9 @@ def drop_repeated_lines(
     tables = RunTables(docs.sparkSession, "line-dedup")
     lines = tables.keep(line_table(docs, similarity, id_col, text_col), "lines")
     classes = tables.keep(
-        lines.groupBy("class").agg(F.min("length").alias("length"), F.min(F.struct("doc", "line_no")).alias("first")), "classes"
+        lines.groupBy("class").agg(F.min("length").alias("length"), F.min("bits").alias("bits"), F.min(F.struct("doc", "line_no")).alias("first")), "classes"
     )
-    shared = _shared_keys(lines, classes, tables)
+    shared = _shared_keys(lines, classes, similarity, tables)
 
     def verified(pairs: DataFrame) -> DataFrame:
         stored = tables.keep(pairs, "candidates")
@@ -167,7 +174,7 @@ def drop_repeated_lines(
         tables.drop(stored)
         return links
 
-    links = verified(_pairs_with_centres(shared, similarity))
+    links = verified(_pairs_with_centres(shared))
     groups = connected_components(links, tables)
     rest = verified(_pairs_across_groups(shared, groups, similarity))
     if not rest.isEmpty():
