@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import churn, history, models, sketches, star, transitions
-from starmart.plans import catalogue_reports, changes, listener_reports, maintenance, reports, star_queries, stored_answers
+from starmart.plans import catalogue_reports, changes, listener_reports, maintenance, payouts, reports, star_queries, stored_answers
 from starmart.plans import warehouse as wh_mod
 from starmart.session import new_run_dir, read_source
 from starmart.sources import field_maps as fmaps
@@ -328,6 +328,10 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return listener_reports.peak_concurrent_plays(_events(spark, data_dir))
 
 
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payouts.artist_payout_shares(_events(spark, data_dir), _catalogue(spark, data_dir))
+
+
 def session_funnel_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return listener_reports.session_funnel_ordered(_events(spark, data_dir), read_source(spark, data_dir, "web_events"))
 
