@@ -1,6 +1,6 @@
 """Fuzzy removal of repeated lines across a corpus.
 
-Lines are normalised (lower case, letters and digits only, single blanks) and
+Lines are normalised (lower case, words of letters and digits only) and
 hashed, so exact copies are one class from the start.  Two lines are near copies
 when their edit similarity, counted in words, is at least ``similarity``.  Of
 each connected group the first occurrence stays, by document id and line number.
@@ -40,8 +40,9 @@ KEY_PASSES = 4
 """Parts in which the keys of all lines are compared; more parts need less disk at a time."""
 
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def words_of(line: Column) -> Column:
+    """The normalised line as its words."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{N}]++"), F.lit(0))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -59,8 +60,9 @@ def line_table(docs: DataFrame, similarity: float, id_col: str, text_col: str) -
 
     ``length`` counts words; near copies have one of their ``keys`` in common and few different ``bits``.
     """
-    plain = _lines(docs, id_col, text_col).select("doc", "line_no", normalised(F.col("line")).alias("plain")).where("plain <> ''")
-    words = plain.select("doc", "line_no", F.xxhash64("plain").alias("class"), F.split("plain", " ").alias("words"))
+    # Asking the words themselves would find them a second time, below this selection.
+    filled = _lines(docs, id_col, text_col).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+    words = filled.select("doc", "line_no", words_of(F.col("line")).alias("words")).withColumn("class", F.xxhash64("words"))
     length = F.size("words")
     pairs = F.zip_with(F.slice("words", 1, length - 1), F.slice("words", 2, length - 1), _in_order)
     # A longer near copy may allow one edit more than the line's own length does.
@@ -74,8 +76,7 @@ def line_table(docs: DataFrame, similarity: float, id_col: str, text_col: str) -
 
 def _word_codes(line: Column) -> Column:
     """The line with one character for each word, the same for equal words."""
-    words = F.split(normalised(line), " ")
-    codes = F.transform(words, lambda w: F.lpad(F.hex(F.lit(0x100) + F.pmod(F.xxhash64(w), F.lit(0xD600))), 4, "0"))
+    codes = F.transform(words_of(line), lambda w: F.lpad(F.hex(F.lit(0x100) + F.pmod(F.xxhash64(w), F.lit(0xD600))), 4, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
@@ -91,8 +92,8 @@ def _may_match(similarity: float, a: str, b: str) -> Column:
     return (F.abs(F.col(f"length{a}") - F.col(f"length{b}")) <= allowed) & (differing <= 2 * allowed)
 
 
-def _shared_keys(lines: DataFrame, classes: DataFrame, similarity: float, tables: RunTables) -> DataFrame:
-    """``(key, class, length, bits, centre, fits)`` of lines that share a key with a smaller class.
+def _shared_keys(lines: DataFrame, classes: DataFrame, similarity: float, tables: RunTables) -> list[DataFrame]:
+    """Stored tables ``(key, class, length, bits, centre, fits)`` of lines that share a key with a smaller class.
 
     The centre is the smallest class with the same key; ``fits`` tells whether the two may be near copies.
     The keys are taken in ``KEY_PASSES`` parts one after the other, because far more keys are looked at than are shared.
@@ -107,7 +108,7 @@ def _shared_keys(lines: DataFrame, classes: DataFrame, similarity: float, tables
         rated = shared.join(of_centre, "centre").withColumn("fits", _may_match(similarity, "", "_c"))
         parts.append(tables.keep(rated.drop("length_c", "bits_c"), "shared-keys"))
         tables.drop(centres)
-    return reduce(DataFrame.unionAll, parts)
+    return parts
 
 
 def _pairs_with_centres(shared: DataFrame) -> DataFrame:
@@ -166,17 +167,22 @@ def drop_repeated_lines(
     classes = tables.keep(
         lines.groupBy("class").agg(F.min("length").alias("length"), F.min("bits").alias("bits"), F.min(F.struct("doc", "line_no")).alias("first")), "classes"
     )
-    shared = _shared_keys(lines, classes, similarity, tables)
+    parts = _shared_keys(lines, classes, similarity, tables)
+    shared = reduce(DataFrame.unionAll, parts)
+    places = tables.keep(lines.select("doc", "line_no").distinct(), "places")
+    tables.drop(lines)  # its keys take more room than all that follows
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        stored = tables.keep(pairs, "candidates")
+    def verified(stored: DataFrame) -> DataFrame:
         links = _similar_enough(stored, classes, docs, similarity, id_col, text_col, tables)
         tables.drop(stored)
         return links
 
-    links = verified(_pairs_with_centres(shared))
+    links = verified(tables.keep(_pairs_with_centres(shared), "candidates"))
     groups = connected_components(links, tables)
-    rest = verified(_pairs_across_groups(shared, groups, similarity))
+    across = tables.keep(_pairs_across_groups(shared, groups, similarity), "candidates")
+    for part in parts:
+        tables.drop(part)
+    rest = verified(across)
     if not rest.isEmpty():
         groups = connected_components(links.unionAll(rest), tables)
     kept = (
@@ -185,7 +191,7 @@ def drop_repeated_lines(
         .agg(F.min("first").alias("first"))
         .select("first.doc", "first.line_no", F.lit(True).alias("stays"))
     )
-    cut = lines.select("doc", "line_no").distinct().join(kept, ["doc", "line_no"], "left").where(F.col("stays").isNull())
+    cut = places.join(kept, ["doc", "line_no"], "left").where(F.col("stays").isNull())
     cuts = tables.keep(cut.groupBy("doc").agg(F.array_sort(F.collect_list("line_no")).alias("cut")), "cuts")
     tables.drop_all_but(cuts)
     return _without(docs, cuts.withColumnRenamed("doc", id_col), id_col, text_col)
