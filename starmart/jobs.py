@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import churn, history, models, sketches, star, transitions
-from starmart.plans import catalogue_reports, changes, listener_reports, maintenance, payouts, reports, star_queries, stored_answers
+from starmart.plans import catalogue_reports, changes, daily_figures, listener_reports, maintenance, payouts, play_patterns, reports, sharing
+from starmart.plans import star_queries, stored_answers
 from starmart.plans import warehouse as wh_mod
 from starmart.session import new_run_dir, read_source
 from starmart.sources import field_maps as fmaps
@@ -442,6 +443,26 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_reports.star_integrity_report(fact, s["users"], s["songs"], s["artists"], s["time"])
 
 
+def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return play_patterns.track_skip_rates(_events(spark, data_dir))
+
+
+def artificial_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return play_patterns.artificial_streams(_events(spark, data_dir))
+
+
+def publish_daily_figures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Make all runs that are due; ``root`` names the stored table to go on with, by default a new one."""
+    return daily_figures.publish(_events(spark, data_dir), root or new_run_dir(spark, "daily-figures"))
+
+
+def share_plays_anonymised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact, and write the copy for analysts to a folder of its own."""
+    stored = new_run_dir(spark, "songplays")
+    star_frames(spark, data_dir)["songplays"].write.parquet(stored)
+    return sharing.share_plays(spark.read.parquet(stored), new_run_dir(spark, "shared-plays"))
+
+
 # ---------------------------------------------------------------------------- approximate and sampled
 
 
