@@ -19,7 +19,8 @@ flips one bit, so ``d`` edits leave at most ``2 d`` bits different.
 
 Defined cases: a null text stays null; a line without letters or digits is
 never a copy; a text may lose all its lines and is then empty; rows that
-repeat a ``doc_id`` are read as one document; other columns are kept as they are.
+repeat a ``doc_id`` are read as one document; other columns are kept as they are,
+but ``n_lines`` and ``n_removed`` are replaced.
 """
 
 from __future__ import annotations
@@ -179,10 +180,11 @@ def drop_repeated_lines(
 
     links = verified(tables.keep(_pairs_with_centres(shared), "candidates"))
     groups = connected_components(links, tables)
-    across = tables.keep(_pairs_across_groups(shared, groups, similarity), "candidates")
-    for part in parts:
+    across = []
+    for part in parts:  # no key is in two parts, and the joins of one part need less disk
+        across.append(tables.keep(_pairs_across_groups(part, groups, similarity), "across"))
         tables.drop(part)
-    rest = verified(across)
+    rest = verified(tables.keep(reduce(DataFrame.unionAll, across).distinct(), "candidates"))
     if not rest.isEmpty():
         groups = connected_components(links.unionAll(rest), tables)
     kept = (
@@ -211,7 +213,7 @@ def _without(docs: DataFrame, cuts: DataFrame, id_col: str, text_col: str) -> Da
     text = F.when(cut.isNull(), F.col(text_col)).otherwise(F.array_join(F.flatten(gaps), "\n"))
     joined = docs.join(cuts.withColumnRenamed("cut", "__cut"), id_col, "left")
     return joined.select(
-        *[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
+        *[text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c.lower() not in ("n_lines", "n_removed")],
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size(cut), F.lit(0)).cast("long").alias("n_removed"),
     )

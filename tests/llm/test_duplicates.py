@@ -145,3 +145,10 @@ def test_short_lines_equal_all_pairs(spark):
                 group = [new if g == old else g for g in group]
     left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, [" ".join(x) for x in lines])).collect()}
     assert {i for i, t in left.items() if t} == set(group)
+
+
+def test_line_counts_replace_columns_of_their_name(spark):
+    docs = spark.createDataFrame([(1, "one two\none two", "x"), (2, None, "y")], "doc_id long, text string, N_Lines string")
+    got = line_dedup.drop_repeated_lines(docs)
+    assert got.columns == ["doc_id", "text", "n_lines", "n_removed"]
+    assert {tuple(r) for r in got.collect()} == {(1, "one two", 2, 1), (2, None, 0, 0)}
