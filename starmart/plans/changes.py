@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import star
 from starmart.operators.identity import with_identity
+from starmart.operators.skew import shuffled
 from starmart.plans.warehouse import (
     LOADED_FILES,
     PART,
@@ -369,7 +370,7 @@ def retry_quarantine(wh: Warehouse, log_lines: DataFrame, field_maps: DataFrame,
     report = new_run_dir(spark, "retry-report")
 
     def outputs():
-        lines = wh.scratch(log_lines.join(again, kept), "lines")
+        lines = wh.scratch(log_lines.join(shuffled(again), kept), "lines")
 
         def staged(name):
             records = staging.stage_events(lines, fmaps.resolve_paths(field_maps, name))
@@ -379,11 +380,11 @@ def retry_quarantine(wh: Warehouse, log_lines: DataFrame, field_maps: DataFrame,
         good = now.where(F.col("__fault").isNull())
         for name in maps:
             tried = lines.where(F.array_contains("tried_maps", name)).select(*kept)
-            before = staged(name).where(F.col("__fault").isNull()).join(tried, kept, "left_semi")
-            good = good.join(before.select(*kept, "rec_no"), [*kept, "rec_no"], "left_anti")
+            before = staged(name).where(F.col("__fault").isNull()).join(shuffled(tried), kept, "left_semi")
+            good = good.join(shuffled(before.select(*kept, "rec_no")), [*kept, "rec_no"], "left_anti")
         good = wh.scratch(good, "recovered")
         tries = again.select(F.col("log_file").alias("source"), F.col("line_no").cast("string").alias("location"), F.col("tried_maps").alias("earlier"))
-        still = event_quarantine(now, map_name).join(tries, ["source", "location"])
+        still = event_quarantine(now, map_name).join(shuffled(tries), ["source", "location"])
         still = still.withColumn("tried_maps", F.array_union("earlier", "tried_maps")).drop("earlier")
         others = wh.loaded(QUARANTINE, touched).where((F.col("target") != "staging_events") | F.array_contains("tried_maps", map_name))
         left = wh.scratch(still.unionByName(others.drop("load_id")), "quarantine")

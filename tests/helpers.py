@@ -38,3 +38,8 @@ def duck_frames(frames, sql):
     for name, pdf in frames.items():
         con.register(name, pdf)
     return con.execute(sql).fetchall()
+
+
+def planned(df):
+    """The physical plan as made before any part has run."""
+    return df._jdf.queryExecution().sparkPlan().toString()

@@ -13,7 +13,7 @@ from starmart.plans.warehouse import Warehouse
 from starmart.session import new_run_dir
 from starmart.streaming.warehouse_stream import stream_warehouse
 
-from tests.helpers import bag, duck_frames
+from tests.helpers import bag, duck_frames, planned
 
 TABLES = warehouse.STEPS
 DAYS = ["2018-11-01", "2018-11-02", "2018-11-03"]
@@ -261,3 +261,13 @@ def test_quarantined_lines_are_tried_again(spark, maps):
     again = changes.retry_quarantine(wh, lines, maps, "events_v3").collect()
     assert sum(r["records_recovered"] for r in again) == 0
     assert sorted(map(tuple, wh.quarantine().collect())) == left
+
+
+def test_no_machine_gets_all_quarantined_lines(spark, maps, monkeypatch):
+    """Their missing values take next to no room in files, so even millions of lines look small."""
+    wh, plans, scratch = new(spark), [], warehouse.Warehouse.scratch
+    lines = spark.createDataFrame([("f", i, event(i, i)) for i in range(9)], "log_file string, line_no int, line string")
+    warehouse.load_staging_events(wh, lines, maps, "events_v1_flat")
+    monkeypatch.setattr(wh, "scratch", lambda df, label: (plans.append(planned(df)), scratch(wh, df, label))[1])
+    assert changes.retry_quarantine(wh, lines, maps, "events_v3").first()["records_recovered"] == 9
+    assert sum(p.count("SortMergeJoin") for p in plans) >= 4 and not any("BroadcastHashJoin" in p for p in plans)
