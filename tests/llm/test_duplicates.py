@@ -5,6 +5,8 @@ import random
 import pytest
 
 from starmart.llm import line_dedup, simhash, substring_dedup
+from starmart.llm.storage import RunTables
+from tests.helpers import planned
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "ta") for b in ("bel", "dor", "fen", "gil", "has", "jun", "köl", "最")]
 
@@ -39,6 +41,15 @@ def test_simhash_groups_equal_all_pairs(spark, texts, crowd):
     assert got == {i: (p, g) for i, (p, g) in enumerate(zip(prints, group))}
 
 
+@pytest.mark.parametrize("crowd", [512, 2])
+def test_no_machine_gets_all_keys_or_points_of_the_fingerprints(spark, crowd):
+    """A few stored fingerprints look small, but each has 35 keys and 2,081 points around it."""
+    tables = RunTables(spark, "test-links")
+    prints = tables.keep(spark.range(200).selectExpr("id as fp", "id as node"), "prints")
+    plan = planned(simhash.similar_links(prints, 4, crowd, tables))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = table(spark, texts)
     kept = simhash.keep_one_per_group(docs, simhash.simhash_groups(docs))
