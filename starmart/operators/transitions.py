@@ -10,7 +10,9 @@ are single numbers brought to the driver.  Lineage is cut every round with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.sequence import with_previous
@@ -58,18 +60,20 @@ def next_track_transitions(events: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("session_id").alias("sessions"))
 
 
-def artist_edges(songplays: DataFrame) -> DataFrame:
+def plays_per_artist(songplays: DataFrame) -> DataFrame:
+    """Fact rows per (session, start_time, artist), of every row with an artist."""
+    with_artist = songplays.where(F.col("artist_id").isNotNull())
+    return with_artist.groupBy("session_id", "start_time", "artist_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def artist_edges(counts: DataFrame) -> DataFrame:
     """Weighted artist graph: w(a, b) over adjacent distinct start times of a session.
 
-    Fact rows are first counted per (session, start_time, artist); an edge
-    between adjacent times then weighs n(a at t1) * n(b at t2), which is the
-    number of fact-row pairs without listing them.
+    From ``plays_per_artist``: an edge between adjacent times weighs
+    n(a at t1) * n(b at t2), which is the number of fact-row pairs without
+    listing them.
     """
-    counts = (
-        songplays.where(F.col("artist_id").isNotNull() & F.col("session_id").isNotNull())
-        .groupBy("session_id", "start_time", "artist_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = counts.where(F.col("session_id").isNotNull())
     times = counts.select("session_id", "start_time").distinct()
     links = with_previous(times, ["session_id"], ["start_time"], ["start_time"]).where(
         F.col("prev_start_time").isNotNull()
@@ -89,6 +93,17 @@ def artist_edges(songplays: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _partitioning_is_kept(spark: SparkSession):
+    """Checkpoints keep the partitioning of their rows only when it is planned ahead."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def artist_transition_rank(songplays: DataFrame, damping: float = DAMPING) -> DataFrame:
     """PageRank of artists over the transition graph; ranks sum to 1.
 
@@ -97,20 +112,22 @@ def artist_transition_rank(songplays: DataFrame, damping: float = DAMPING) -> Da
     """
     spark = songplays.sparkSession
     ensure_checkpoint_dir(spark)
-    nodes = songplays.where(F.col("artist_id").isNotNull()).select(F.col("artist_id").alias("node")).distinct()
-    nodes = nodes.checkpoint()
+    counts = plays_per_artist(songplays).checkpoint()
+    nodes = counts.select(F.col("artist_id").alias("node")).distinct().checkpoint()
     n = nodes.count()
-    edges = artist_edges(songplays)
+    edges = artist_edges(counts).checkpoint()
     out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").cast("long").alias("out_weight"))
     nodes = nodes.join(out_w, "node", "left").select("node", F.coalesce("out_weight", F.lit(0)).alias("out_weight"))
     nodes = nodes.checkpoint()
     if n == 0:
         return nodes.select(F.col("node").alias("artist_id"), F.lit(0.0).alias("rank"), "out_weight")
-    probs = (
-        edges.join(out_w.withColumnRenamed("node", "src"), "src")
-        .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-        .checkpoint()
+    probs = edges.join(out_w.withColumnRenamed("node", "src"), "src").select(
+        "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")
     )
+    # Every round joins the edges by their source: they are dealt by it once, and only ranks move.
+    with _partitioning_is_kept(spark):
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        probs = probs.repartition(parts, "src").sortWithinPartitions("src").checkpoint()
     ranks = nodes.select("node", "out_weight", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(F.col("out_weight") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for done in range(MAX_ROUNDS + 1):

@@ -65,6 +65,14 @@ def mid_dir(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+def test_artist_rank_reads_the_fact_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda session: (read.add(1), session)[1], "long").asNondeterministic()
+    plays = spark.range(60).selectExpr("id % 3 as session_id", "timestamp_seconds(id) as start_time", "concat('a', id % 7) as artist_id")
+    ranks = transitions.artist_transition_rank(plays.withColumn("session_id", counted("session_id")))
+    assert ranks.count() == 7 and read.value == 60
+
+
 def test_churn_scores_rank_held_out_listeners(spark, mid_dir):
     scored = jobs.churn_prediction(spark, mid_dir).cache()
     users = jobs.user_activity_summary(spark, mid_dir).count()
