@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from starmart.llm import pieces, quality_ranking, toxicity
+from tests.helpers import planned
 
 TEXTS = ["", "a  b ", "\n\n x\n", "日本語 ▁ x", "😀 fine\tday", "The quick brown foxes are jumping over lazy dogs.", "of " * 4000]
 
@@ -30,6 +32,17 @@ def test_dropout_varies_pieces_and_stays_lossless(spark, model_path):
     assert len({tuple(r["pieces"]) for i, r in first.items() if i > 7}) > 1
 
 
+def test_a_task_needs_one_python_process_with_few_texts(spark, model_path, monkeypatch):
+    encoder = pieces.PieceEncoder.from_model(model_path)
+    docs = spark.createDataFrame(list(enumerate([*TEXTS, None])), "doc_id long, text string").coalesce(1)
+    assert planned(pieces.encode_and_verify(docs, encoder)).count("MapInArrow") == 1
+    whole = pieces.encode_and_verify(docs, encoder).collect()
+    batch = pa.RecordBatch.from_pylist([{"text": t} for t in ["ab", None, "", "cde", "f" * 9, "g"]])
+    monkeypatch.setattr(pieces, "BYTES_AT_ONCE", 5)
+    assert [p.num_rows for p in pieces._in_portions(iter([batch]), "text")] == [4, 1, 1]
+    assert pieces.encode_and_verify(docs, encoder).collect() == whole
+
+
 @pytest.mark.parametrize("dropout", [0, 0.1, 0.6, 1])
 def test_words_side_by_side_equal_words_alone(model_path, monkeypatch, dropout):
     encoder = pieces.PieceEncoder.from_model(model_path, dropout, seed=4)
