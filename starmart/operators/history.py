@@ -70,6 +70,18 @@ def merge_users_current(current: DataFrame | None, batch: DataFrame) -> DataFram
     return both.groupBy("user_id").agg(F.max_by(row, order).alias("r")).select("user_id", "r.*")
 
 
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per event with its earliest ``received_at``; copies are equal in all other columns.
+
+    Few events have copies, so merging them where they are read would only gather
+    whole files in memory.  Rows are dealt out by event first.  Fractional columns
+    take no part in that, because equal ones can differ in their bits.
+    """
+    event = [c for c in events.columns if c != "received_at"]
+    dealt = events.repartition(*[c for c, kind in events.dtypes if c in event and kind not in ("float", "double")])
+    return dealt.groupBy(*event).agg(F.min("received_at").alias("received_at"))
+
+
 USERS_LEVEL_HISTORY_SQL = """
 WITH e AS (
   SELECT CAST(user_id AS INTEGER) AS user_id, level, ts, received_at,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.conversions import nonempty
 from starmart.functions.timeparts import epoch_ms_to_timestamp, month_start, utc_date, week_start, weekday_sunday0
+from starmart.operators.history import first_arrivals
 
 def is_play():
     """True for a song play (page NextSong)."""
@@ -268,7 +269,7 @@ EVENT_KEY = [
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event (all columns but received_at equal, NULLs equal), first arrival kept."""
-    return events.groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
+    return first_arrivals(events.select(*EVENT_KEY, "received_at"))
 
 
 USERS_WITH_LEVEL_CHANGES_SQL = """

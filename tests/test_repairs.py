@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from starmart.functions.jsonframe import explode_records, frame_records
 from starmart.operators.history import users_level_history
 from starmart.operators.sketches import sample_plays_per_listener
-from starmart.plans import maintenance
+from starmart.plans import maintenance, reports
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_run_dir, read_source
 from starmart.sources import inventory, raw_files, staging
+from tests.helpers import planned
 
 
 def test_framing_accepts_only_whole_objects(spark):
@@ -105,6 +106,21 @@ def test_late_copies_start_no_stretch(spark):
     assert sorted(r["level"] for r in users_level_history(events).collect()) == ["free", "paid"]
 
 
+def merged_after_dealing(plan):
+    """Whether rows are dealt out before any are grouped, so that no task groups a whole file."""
+    return -1 < plan.rfind("Aggregate") < plan.find("Exchange")
+
+
+def test_events_are_dealt_out_before_copies_are_merged(spark, small_dir):
+    events = read_source(spark, small_dir, "listen_events").limit(50)
+    copies = events.where("length is null").withColumn("length", F.lit(0.0))
+    late = copies.withColumns({"length": F.lit(-0.0), "received_at": F.col("received_at") + F.expr("interval 1 day")})
+    once = reports.dedup_events(copies.unionAll(late))
+    assert merged_after_dealing(planned(once))
+    assert 0 < once.count() == reports.dedup_events(copies).count()
+    assert once.agg(F.max("received_at")).first() == copies.agg(F.max("received_at")).first()
+
+
 def test_lines_of_large_files_keep_their_numbers(spark):
     folder = new_run_dir(spark, "blocks").removeprefix("file:")
     os.makedirs(f"{folder}/a")
