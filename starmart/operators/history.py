@@ -102,9 +102,7 @@ def users_level_history(events: DataFrame) -> DataFrame:
     otherwise come behind another event of its millisecond.  The stretch starts are few per listener; linking each to the next is a
     small window.
     """
-    once = [c for c in events.columns if c != "received_at"]
-    events = events.where(nonempty("user_id")).groupBy(*once).agg(F.min("received_at").alias("received_at"))
-    ev = events.select(
+    ev = first_arrivals(events.where(nonempty("user_id"))).select(
         F.col("user_id").try_cast("int").alias("user_id"), "level", "ts", "received_at"
     ).where(F.col("user_id").isNotNull())
     prev = with_previous(ev, ["user_id"], ["ts", "received_at"], ["level"])

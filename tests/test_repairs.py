@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.jsonframe import explode_records, frame_records
+from starmart.operators import history
 from starmart.operators.history import users_level_history
+from starmart.operators.sequence import with_previous
 from starmart.operators.sketches import sample_plays_per_listener
 from starmart.plans import maintenance, reports
 from starmart.plans.warehouse import Warehouse
@@ -121,6 +123,13 @@ def test_events_are_dealt_out_before_copies_are_merged(spark, small_dir):
     assert once.agg(F.max("received_at")).first() == copies.agg(F.max("received_at")).first()
 
 
+def test_level_history_deals_events_out_first(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(history, "with_previous", lambda df, *rest: plans.append(planned(df)) or with_previous(df, *rest))
+    history.users_level_history(read_source(spark, small_dir, "listen_events"))
+    assert [merged_after_dealing(plan) for plan in plans] == [True]
+
+
 def test_lines_of_large_files_keep_their_numbers(spark):
     folder = new_run_dir(spark, "blocks").removeprefix("file:")
     os.makedirs(f"{folder}/a")
