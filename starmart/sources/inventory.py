@@ -1,20 +1,19 @@
 """Profiles of the raw JSON: which keys occur, and how listener ids are written.
 
 Objects are framed and parsed as by the loaders; malformed text is skipped.
-Keys are walked level by level: each level explodes the object values of
+Keys are walked level by level: each level opens the objects and arrays of
 the level above, so the work is proportional to the keys present, and the
-walk stops when a level has no nested objects left.
+walk stops when a level has none left.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.jsonframe import explode_records, frame_records
+from starmart.functions.jsonframe import explode_records, frame_records, spread
 from starmart.schemas import STAGING_SONGS
 from starmart.session import ensure_checkpoint_dir
 
@@ -34,43 +33,60 @@ def json_type(v) -> F.Column:
 
 def parsed_objects(log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
     """(source, v): every well-formed object of the log lines and catalogue files."""
-    logs = explode_records(frame_records(log_lines.select("line"), "line"), []).where(~F.col("__malformed"))
-    songs = explode_records(frame_records(song_files.select("body"), "body"), []).where(~F.col("__malformed"))
+    logs = explode_records(frame_records(spread(log_lines.select("line")), "line"), []).where(~F.col("__malformed"))
+    songs = explode_records(frame_records(spread(song_files.select("body")), "body"), []).where(~F.col("__malformed"))
     return logs.select(F.lit("log").alias("source"), "v").unionByName(
         songs.select(F.lit("song").alias("source"), "v")
     )
 
 
-def _inside(parents: DataFrame) -> DataFrame:
-    """Members of the objects and arrays in ``parents``; ``is_key`` tells keys from array elements.
+def _members(parent: Column) -> Column:
+    """Members of the object or array ``parent``; ``is_key`` tells keys from array elements.
 
     An element keeps the path of its array.
     """
-    value, entry = F.col("value"), "array<struct<key: string, value: variant>>"
-    keys = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")).cast(entry)
-    elements = F.transform(
-        F.try_variant_get(value, "$", "array<variant>"), lambda v: F.struct(F.lit(None).cast("string").alias("key"), v.alias("value"))
-    ).cast(entry)
-    found = F.when(json_type(value) == "object", keys).when(json_type(value) == "array", elements)
-    path = F.when(F.col("m.key").isNull(), F.col("path")).when(F.col("path") == "", F.col("m.key")).otherwise(F.concat_ws(".", "path", "m.key"))
-    members = parents.select("source", "oid", "path", F.explode(found).alias("m"))
-    return members.select("source", "oid", path.alias("path"), F.col("m.value").alias("value"), F.col("m.key").isNotNull().alias("is_key"))
+    path, value = parent["path"], parent["value"]
+
+    def member(path: Column, value: Column, is_key: bool) -> Column:
+        return F.struct(path.alias("path"), json_type(value).alias("type"), value.alias("value"), F.lit(is_key).alias("is_key"))
+
+    keys = F.transform(
+        F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")),
+        lambda m: member(F.when(path == "", m["key"]).otherwise(F.concat_ws(".", path, m["key"])), m["value"], True),
+    )
+    elements = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda v: member(path, v, False))
+    return F.when(parent["type"] == "object", keys).otherwise(elements)
 
 
 def key_occurrences(objects: DataFrame) -> DataFrame:
-    """(source, oid, path, value) for every key at any depth of every object, objects in arrays included.
+    """(source, oid, path, type, first) for every key at any depth of every object, objects in arrays included.
 
-    Each level is checkpointed to the shared checkpoint folder, which fixes
-    the object ids and keeps the plan of deep levels short.
+    A key path has one row per object and JSON type, and ``first`` is true for one of
+    them.  An object's keys are gathered in its own row, so counting the objects that
+    hold a key needs no comparison of ids.  Each level is checkpointed to the
+    shared checkpoint folder, which keeps the plan of deep levels short.
     """
     ensure_checkpoint_dir(objects.sparkSession)
-    level = objects.select("source", F.monotonically_increasing_id().alias("oid"), F.lit("").alias("path"), F.col("v").alias("value"))
-    level, levels = level.checkpoint(), []
+    whole = F.struct(F.lit("").alias("path"), json_type(F.col("v")).alias("type"), F.col("v").alias("value"))
+    level = objects.select(
+        "source",
+        F.monotonically_increasing_id().alias("oid"),
+        F.array(whole).alias("open"),
+        F.array().cast("array<struct<path: string, type: string>>").alias("found"),
+    )
     while True:
-        level = _inside(level).checkpoint()
-        levels.append(level.where("is_key").drop("is_key"))
-        if level.where(json_type(F.col("value")).isin("object", "array")).isEmpty():
-            return reduce(DataFrame.unionByName, levels)
+        inside = level.select("source", "oid", F.flatten(F.transform("open", _members)).alias("members"), "found")
+        keys = F.transform(F.filter("members", lambda m: m["is_key"]), lambda m: F.struct(m["path"].alias("path"), m["type"].alias("type")))
+        nested = F.filter("members", lambda m: m["type"].isin("object", "array"))
+        level = inside.select("source", "oid", nested.alias("open"), F.concat("found", keys).alias("found")).checkpoint()
+        if level.where(F.size("open") > 0).isEmpty():
+            break
+    in_order = level.select("source", "oid", F.sort_array("found").alias("found"))
+    before = F.get("found", F.col("place") - 1)
+    each = in_order.select("source", "oid", "found", F.posexplode("found").alias("place", "key")).select("source", "oid", "key", before.alias("before"))
+    return each.where(~F.col("key").eqNullSafe(F.col("before"))).select(
+        "source", "oid", "key.path", "key.type", (~F.col("key.path").eqNullSafe(F.col("before.path"))).alias("first")
+    )
 
 
 def used_event_keys(event_paths: list[str]) -> set[str]:
@@ -92,12 +108,10 @@ def source_key_inventory(log_lines: DataFrame, song_files: DataFrame, event_path
     used = F.when(F.col("source") == "log", F.col("key_path").isin(log_used)).otherwise(
         F.col("key_path").isin(song_used)
     )
+    by_type = occ.groupBy("source", F.col("path").alias("key_path"), "type").agg(F.count_if("first").alias("objects"))
     return (
-        occ.groupBy("source", F.col("path").alias("key_path"))
-        .agg(
-            F.count_distinct("oid").alias("objects"),
-            F.array_join(F.array_sort(F.collect_set(json_type(F.col("value")))), ",").alias("value_types"),
-        )
+        by_type.groupBy("source", "key_path")
+        .agg(F.sum("objects").alias("objects"), F.array_join(F.array_sort(F.collect_set("type")), ",").alias("value_types"))
         .select("source", "key_path", "objects", used.alias("used"), "value_types")
     )
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,19 @@ def test_keys_are_found_at_any_depth(spark):
     assert len(paths) == 12 and max(paths, key=len).endswith("k11.end")
 
 
+def test_keys_are_counted_without_comparing_object_ids(spark):
+    logs = spark.createDataFrame([('{"a": [{"b": 1}, {"b": "x"}, {"b": 2}], "a.b": null}{"a": {"b": true}}',), ('{"a": 1}',)], "line string")
+    songs = spark.createDataFrame([('{"year": 0}',)], "body string")
+    found = inventory.source_key_inventory(logs, songs, ["$.a"])
+    assert {tuple(r) for r in found.collect()} == {
+        ("log", "a", 3, True, "array,number,object"),
+        ("log", "a.b", 2, False, "boolean,null,number,string"),
+        ("song", "year", 1, True, "number"),
+    }
+    grouped = re.findall(r"keys=\[([^\]]*)\]", planned(found))
+    assert grouped and not any("oid" in keys for keys in grouped)
+
+
 def test_reset_lasts_for_later_sessions(spark):
     root = new_run_dir(spark, "reset-test")
     first = Warehouse(spark, root, buckets=2)
