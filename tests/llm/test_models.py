@@ -103,3 +103,23 @@ def test_scores_without_labels(corpus):
     docs, labels = corpus
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("predicted = 1").count() == 0
     assert {r["score"] for r in quality_ranking.score_quality(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_quality_learns_from_every_labelled_text(spark, monkeypatch):
+    """Both kinds are dealt out whole, the rarer one repeatedly; every text meets one of the other kind."""
+    monkeypatch.setattr(quality_ranking, "GROUP", 10)
+    rows = spark.range(330).selectExpr("id as doc", "int(id >= 30) as label", "array(double(id)) as x")
+    groups = quality_ranking._groups(rows, 300, 30).collect()
+    assert len(groups) == 30 and all(g["good"] and g["bad"] for g in groups)
+    assert sorted(x for g in groups for x in g["good"]) == list(range(30, 330))
+    assert {x for g in groups for x in g["bad"]} == set(range(30))
+
+
+def test_pair_sums_equal_single_pairs():
+    rng = np.random.default_rng(1)
+    good, bad, w = rng.normal(size=(5, 3)), rng.normal(size=(4, 3)), rng.normal(size=3)
+    gaps = (good[:, None] - bad).reshape(-1, 3)
+    lost = 1 / (1 + np.exp(gaps @ w))
+    curve = (gaps.T * (lost * (1 - lost))) @ gaps
+    expected = [np.log1p(np.exp(-gaps @ w)).sum(), *(-lost @ gaps), *curve.ravel(), 20]
+    assert np.allclose(quality_ranking.pair_sums(good, bad, w), expected)
