@@ -8,7 +8,7 @@ very active listener does not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.conversions import nonempty
@@ -70,16 +70,22 @@ def merge_users_current(current: DataFrame | None, batch: DataFrame) -> DataFram
     return both.groupBy("user_id").agg(F.max_by(row, order).alias("r")).select("user_id", "r.*")
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """One row per event with its earliest ``received_at``; copies are equal in all other columns.
+def with_copies(events: DataFrame, apart: tuple[str, ...] = ("received_at",), by: tuple[str, ...] = ()) -> GroupedData:
+    """Every event grouped with its copies, which are equal in all columns but those ``apart``.
 
     Few events have copies, so merging them where they are read would only gather
     whole files in memory.  Rows are dealt out by event first.  Fractional columns
-    take no part in that, because equal ones can differ in their bits.
+    take no part in that, because equal ones can differ in their bits.  ``by`` names
+    fewer columns to deal by, where the result is to lie that way.
     """
-    event = [c for c in events.columns if c != "received_at"]
-    dealt = events.repartition(*[c for c, kind in events.dtypes if c in event and kind not in ("float", "double")])
-    return dealt.groupBy(*event).agg(F.min("received_at").alias("received_at"))
+    event = [c for c in events.columns if c not in apart]
+    whole = [c for c, kind in events.dtypes if c in event and kind not in ("float", "double")]
+    return events.repartition(*(by or whole)).groupBy(*event)
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per event with its earliest ``received_at``; copies are equal in all other columns."""
+    return with_copies(events).agg(F.min("received_at").alias("received_at"))
 
 
 USERS_LEVEL_HISTORY_SQL = """
