@@ -18,9 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.timeparts import epoch_ms_to_timestamp
 from starmart.operators import star
 from starmart.operators.identity import with_identity
-from starmart.operators.skew import shuffled
+from starmart.operators.skew import broadcast_limit, measured_bytes, replicate_if_small, shuffled
 from starmart.plans.warehouse import (
     LOADED_FILES,
     PART,
@@ -50,8 +51,17 @@ def _part(load_id: Column) -> Column:
     return F.when(load_id.contains("@"), F.substring_index(load_id, "@", -1))
 
 
-def _rewrite(wh: Warehouse, table: str, gone: DataFrame, replaced: dict[str, list[str]]) -> dict[str, DataFrame]:
-    """The loads of ``table`` that hold a row equal to ``gone`` in its columns, without these rows."""
+def _rewrite(
+    wh: Warehouse, table: str, gone: DataFrame, replaced: dict[str, list[str]], as_stored: set[str] | None = None
+) -> dict[str, DataFrame]:
+    """The loads of ``table`` that hold a row equal to ``gone`` in its columns, without these rows.
+
+    Where ``gone`` is small enough to be copied to every task, the rows of a bucketed table stay in the order of
+    its files and need no shuffle; the table is then added to ``as_stored``.
+    """
+    if as_stored is not None and BY_NAME[table].bucket_by and measured_bytes(gone) <= broadcast_limit(wh.spark):
+        gone = F.broadcast(gone)
+        as_stored.add(table)
     touched = matching(wh.loaded(table), gone, "left_semi").select("load_id").distinct()
     replaced[table] = replaced.get(table, []) + [r["load_id"] for r in touched.collect()]
     if not replaced[table]:
@@ -221,20 +231,21 @@ def erase_listeners(wh: Warehouse, listeners: DataFrame, before_commit: Callable
     tables = ("staging_events", "songplays", "users", "time")
     before = _table_rows(wh, tables)
     replaced: dict[str, list[str]] = {}
+    as_stored: set[str] = set()
 
     def outputs():
         chosen = listeners.select(F.col("user_id").try_cast("int").alias("user_id")).where(F.col("user_id").isNotNull())
         chosen = wh.scratch(chosen.distinct(), "erased")
-        staged = wh.table("staging_events")
-        gone = star.build_time(staged.join(chosen, "user_id", "left_semi")).select("start_time")
-        left = star.build_time(staged.join(chosen, "user_id", "left_anti")).select("start_time")
-        unused = wh.scratch(gone.join(left, "start_time", "left_anti"), "unused-times")
+        events = wh.table("staging_events").select(epoch_ms_to_timestamp("ts").alias("start_time"), "user_id")
+        marked = events.join(replicate_if_small(chosen.withColumn("erased", F.lit(True))), "user_id", "left")
+        needed = marked.groupBy("start_time").agg(F.count_if(F.col("erased").isNull()).alias("others"))
+        unused = wh.scratch(needed.where("start_time is not null and others = 0").select("start_time"), "unused-times")
         out = _rewrite(wh, "time", unused, replaced)
         for table in ("staging_events", "songplays", "users"):
-            out |= _rewrite(wh, table, chosen, replaced)
+            out |= _rewrite(wh, table, chosen, replaced, as_stored)
         return out
 
-    wh.run_step(uuid.uuid4().hex, "erase", outputs, before_commit, replaced)
+    wh.run_step(uuid.uuid4().hex, "erase", outputs, before_commit, replaced, as_stored)
     wh.remove_unused()
     after = _table_rows(wh, tables)
     return wh.spark.createDataFrame(

@@ -163,6 +163,21 @@ def test_erased_listeners_leave_no_trace(spark, lines, maps, songs):
     assert wh.remove_unused() == []
 
 
+def test_remaining_facts_stay_in_the_order_of_their_files(spark, lines, maps, songs, monkeypatch):
+    wh = new(spark)
+    warehouse.run_etl(wh, lines, maps, songs)
+    buckets = sorted(r["bucket"] for r in changes.data_files(wh, "songplays").collect())
+    shuffled, laid_out = [], wh._laid_out
+    monkeypatch.setattr(wh, "_laid_out", lambda df, spec: shuffled.append(spec and spec.name) or laid_out(df, spec))
+    removed = {r[0]: r[1] for r in changes.erase_listeners(wh, spark.createDataFrame([("1",)], "user_id string")).collect()}
+    assert removed["songplays"] > 0 and "songplays" not in shuffled
+    after = [r["bucket"] for r in changes.data_files(wh, "songplays").collect()]
+    assert len(after) == len(set(after)) and set(after) <= set(buckets)
+    for r in changes.data_files(wh, "songplays").collect():
+        times = [x["start_time"] for x in spark.read.parquet(r["path"]).collect()]
+        assert times == sorted(times)
+
+
 def test_merged_files_hold_the_same_rows(spark, lines, maps, songs):
     wh = new(spark)
     for _ in range(2):
